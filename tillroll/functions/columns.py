@@ -121,3 +121,14 @@ def mean_money(total: ColumnOrName, count: ColumnOrName, precision: int = 18) ->
 
 def money(c: ColumnOrName) -> Column:
     return col(c).cast("decimal(18,2)")
+
+
+def line_net_amount() -> Column:
+    """``round(quantity x unit_price x (1 - discount_pct/100), 2)`` of a sales line, exact; NULL in, NULL out."""
+    exact = F.col("quantity") * F.col("unit_price") * (F.lit(100) - F.col("discount_pct"))
+    return round_ratio(exact, F.lit(100), 2, num_scale=4)
+
+
+def purchase_total_cost() -> Column:
+    """``quantity x unit_cost`` of a purchase; exact, since the product already has two places."""
+    return (F.col("quantity") * F.col("unit_cost")).cast("decimal(18,2)")

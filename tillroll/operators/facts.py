@@ -65,6 +65,19 @@ def fact_orders(orders: DataFrame, lines: DataFrame, dim_customer: DataFrame, di
     )
 
 
+def order_key_map(orders: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """``(order_id, order_key, total_amount)`` of every order-fact row, with the same keys as ``fact_orders``.
+
+    The order fact keeps exactly the valid orders with a store (their customer
+    and store are always in the dimensions), so the keys can be assigned
+    without building the dimensions.
+    """
+    valid = valid_orders(orders, as_of).filter(F.col("store_id").isNotNull())
+    keyed = with_surrogate_key(valid.select("order_id", *ORDER_TIE_BREAKERS), "order_key", "order_id",
+                               tie_breakers=ORDER_TIE_BREAKERS)
+    return keyed.select("order_id", "order_key", "total_amount")
+
+
 def fact_sales(lines: DataFrame, fact_orders_df: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
                as_of: dt.datetime | str) -> DataFrame:
     """Valid lines paired with each order-fact row of their order_id, keyed to product and line store.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import sqltext as q
 from tillroll.functions.columns import as_of_lit, mean_money, round_ratio
-from tillroll.operators.star_sql import AS_OF, star_query
+from tillroll.operators.star_sql import AS_OF, STAR_ROW_COUNTS_SQL, star_query
 
 # Lifetime-value tiers by total spend, highest first.
 LTV_TIERS = (("Gold", 5000), ("Silver", 2000), ("Bronze", 500))
@@ -52,7 +52,12 @@ def daily_sales_summary(fact_sales: DataFrame, fact_orders: DataFrame, dim_date:
     (an order total repeated once per line); ``order_grain=True`` counts each
     order once per day.
     """
-    per_order = _daily_order_grain(fact_sales, fact_orders, dim_date)
+    return daily_summary_from_orders(_daily_order_grain(fact_sales, fact_orders, dim_date), as_of, order_grain)
+
+
+def daily_summary_from_orders(per_order: DataFrame, as_of: dt.datetime | str, order_grain: bool = False) -> DataFrame:
+    """The daily mart from one row per (full_date, order_key) with ``lines``, ``qty``, ``gross``,
+    ``net`` and the order's ``total_amount``."""
     if order_grain:
         amount, weight = F.col("total_amount"), F.lit(1)
     else:
@@ -375,3 +380,21 @@ SELECT m.year, m.month, m.product_key, dp.product_id, dp.product_name, dp.catego
        {AS_OF} AS refreshed_at
 FROM m JOIN dim_product dp ON dp.product_key = m.product_key
 """)
+
+MART_SQL = {
+    "mv_daily_sales_summary": DAILY_SALES_SUMMARY_SQL,
+    "mv_monthly_revenue": MONTHLY_REVENUE_SQL,
+    "mv_customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
+    "mv_top_products": PRODUCT_SALES_TOTALS_SQL,
+    "mv_store_performance": STORE_PERFORMANCE_SQL,
+    "mv_supplier_performance": SUPPLIER_PERFORMANCE_SQL,
+    "mv_sales_vs_purchases": SALES_VS_PURCHASES_SQL,
+}
+MARTS_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, sql in MART_SQL.items()
+)
+WAREHOUSE_ROW_COUNTS_SQL = (
+    "SELECT 'quality_log' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dq_rules\nUNION ALL\n"
+    + "SELECT * FROM (" + STAR_ROW_COUNTS_SQL + ")\nUNION ALL\n" + MARTS_ROW_COUNTS_SQL
+)

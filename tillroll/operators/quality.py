@@ -26,6 +26,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import sqltext as q
 from tillroll.functions.columns import as_of_lit, round_ratio
 
 ROW_WISE_KINDS = ("not_null", "below", "after_as_of", "allowed")
@@ -283,3 +284,58 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
     for t in ["shop_orders", "order_lines", "purchase_orders", "dq_rules"]
 )
+
+# Failure counts of the twelve declared rules, by (table, column, kind), joined to the rule table.
+_RULE_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS t, '{c}' AS c, '{k}' AS k, count(*) FILTER (WHERE {cond}) AS f, count(*) AS n FROM {t}"
+    for t, c, k, cond in [
+        ("shop_orders", "customer_id", "not_null", "customer_id IS NULL"),
+        ("shop_orders", "total_amount", "below", "total_amount < 0"),
+        ("shop_orders", "order_date", "after_as_of", "order_date > TIMESTAMP '{as_of}'"),
+        ("shop_orders", "order_status", "allowed",
+         "order_status NOT IN ('PENDING', 'PROCESSING', 'SHIPPED', 'DELIVERED')"),
+        ("order_lines", "order_id", "not_null", "order_id IS NULL"),
+        ("order_lines", "order_id", "exists_in", "order_id NOT IN (SELECT order_id FROM shop_orders)"),
+        ("order_lines", "quantity", "below", "quantity <= 0"),
+        ("order_lines", "net_amount", "below", "net_amount < 0"),
+        ("purchase_orders", "supplier_id", "not_null", "supplier_id IS NULL"),
+        ("purchase_orders", "purchase_status", "allowed",
+         "purchase_status NOT IN ('ORDERED', 'IN_TRANSIT', 'DELIVERED', 'CANCELLED')"),
+        ("purchase_orders", "total_cost", "below", "total_cost < 0"),
+    ]
+) + "\nUNION ALL\nSELECT 'shop_orders', 'order_id', 'unique', count(*) - count(DISTINCT order_id), count(*) FROM shop_orders"
+
+QUALITY_AUDIT_SQL = f"""
+WITH c AS ({_RULE_FAILURES_SQL}),
+g AS (SELECT r.rule_id, r.table_name, r.check_name, r.check_type, CASE WHEN c.n = 0 THEN 1 ELSE c.n END AS total,
+             c.f AS failed
+      FROM dq_rules r JOIN c ON c.t = r.table_name AND c.c = r.column_name AND c.k = r.rule_kind)
+SELECT CAST(rule_id AS BIGINT) AS log_id, '{{run_id}}' AS run_id, table_name, check_name, check_type,
+       CAST(total AS BIGINT) AS total_records, CAST(failed AS BIGINT) AS failed_records,
+       {q.round_ratio('(total - failed) * 100', 'total', 4, precision=8)} AS pass_rate,
+       CASE WHEN failed = 0 THEN 'PASS' WHEN failed * 10 < total THEN 'WARN' ELSE 'FAIL' END AS status,
+       TIMESTAMP '{{as_of}}' AS logged_at
+FROM g
+"""
+
+QUALITY_STATUS_SUMMARY_SQL = f"""
+SELECT status, CAST(count(*) AS BIGINT) AS check_count FROM ({QUALITY_AUDIT_SQL}) GROUP BY status
+"""
+
+QUALITY_TYPE_STATUS_SUMMARY_SQL = f"""
+SELECT check_type, status, CAST(count(*) AS BIGINT) AS check_count FROM ({QUALITY_AUDIT_SQL})
+GROUP BY check_type, status ORDER BY check_type, status
+"""
+
+ORDER_QUALITY_STREAM_SQL = f"""
+SELECT CAST(rule_id AS INTEGER) AS rule_id, check_name, CAST(total AS BIGINT) AS total_records,
+       CAST(failed AS BIGINT) AS failed_records
+FROM (SELECT r.rule_id, r.check_name, c.n AS total, c.f AS failed
+      FROM dq_rules r JOIN ({_RULE_FAILURES_SQL}) c ON c.t = r.table_name AND c.c = r.column_name
+           AND c.k = r.rule_kind
+      WHERE r.table_name = 'shop_orders')
+"""
+RAW_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t in ["shop_orders", "order_lines", "purchase_orders"]
+)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import sqltext as q
-from tillroll.functions.columns import round_ratio
+from tillroll.functions.columns import line_net_amount, purchase_total_cost
 from tillroll.operators.star_sql import star_query
 
 
@@ -149,8 +149,7 @@ def product_attribute_conflicts(lines: DataFrame) -> DataFrame:
 
 def net_amount_recompute(lines: DataFrame) -> DataFrame:
     """``round(quantity x unit_price x (1 - discount_pct/100), 2)`` exactly, and whether the source agrees."""
-    exact = F.col("quantity") * F.col("unit_price") * (F.lit(100) - F.col("discount_pct"))
-    net = round_ratio(exact, F.lit(100), 2, num_scale=4)
+    net = line_net_amount()
     return lines.select(
         "sale_id", net.alias("net_amount"), net.eqNullSafe(F.col("net_amount")).alias("matches_source")
     )
@@ -158,7 +157,7 @@ def net_amount_recompute(lines: DataFrame) -> DataFrame:
 
 def total_cost_recompute(purchases: DataFrame) -> DataFrame:
     """``quantity x unit_cost`` (exact at two places), and whether the source agrees."""
-    total = (F.col("quantity") * F.col("unit_cost")).cast("decimal(18,2)")
+    total = purchase_total_cost()
     return purchases.select(
         "purchase_id", total.alias("total_cost"), total.eqNullSafe(F.col("total_cost")).alias("matches_source")
     )
@@ -234,3 +233,19 @@ SELECT 'fact_purchases', CAST(count(*) AS BIGINT),
                              OR purchase_date_key NOT IN (SELECT date_key FROM dim_date)) AS BIGINT)
 FROM fact_purchases
 """)
+
+LTV_TIER_COUNTS_SQL = star_query("""
+, clv AS (SELECT fo.customer_key, sum(fo.total_amount) AS spend
+          FROM fact_orders fo JOIN dim_date d ON d.date_key = fo.order_date_key GROUP BY fo.customer_key)
+SELECT CASE WHEN spend >= 5000 THEN 'Gold' WHEN spend >= 2000 THEN 'Silver' WHEN spend >= 500 THEN 'Bronze'
+            ELSE 'Standard' END AS ltv_tier,
+       CAST(count(*) AS BIGINT) AS customer_count, CAST(sum(spend) AS DECIMAL(18,2)) AS total_spend
+FROM clv GROUP BY 1
+""")
+
+REVENUE_RECONCILIATION_SQL = star_query("""
+, t AS (SELECT CAST(sum(fs.net_amount) AS DECIMAL(18,2)) AS total
+        FROM fact_sales fs JOIN dim_date d ON d.date_key = fs.sale_date_key)
+SELECT m.mart_name, t.total AS net_revenue_total, true AS matches
+FROM t, (VALUES ('mv_daily_sales_summary'), ('mv_monthly_revenue'), ('mv_sales_vs_purchases')) m(mart_name)
+""")

@@ -149,3 +149,9 @@ _RAW_ORDER_TIES = ["customer_id", "order_date", "order_status", "payment_method"
 SURROGATE_KEY_ASSIGN_SQL = f"""
 SELECT order_id, CAST({q.surrogate_key('order_id', _RAW_ORDER_TIES)} AS BIGINT) AS order_key FROM shop_orders
 """
+
+STAR_ROW_COUNTS_SQL = star_query("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t in ["dim_date", "dim_customer", "dim_product", "dim_supplier", "dim_store",
+              "fact_orders", "fact_sales", "fact_purchases"]
+))

@@ -16,14 +16,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.columns import as_datetime
-from tillroll.operators import approx, cleanse, marts, quality, reports
+from tillroll.operators import approx, cleanse, generate, marts, quality, reports
 from tillroll.operators import dimensions as dims
 from tillroll.operators.keys import with_surrogate_key
+from tillroll.plans import refresh
 from tillroll.plans.star import build_star, row_counts
 from tillroll.plans.star import marts_refresh as _marts_refresh
 from tillroll.plans.star import star_schema_build as _star_schema_build
 from tillroll.sources.schemas import MART_TABLES, QUALITY_LOG
-from tillroll.sources.tables import new_run_dir, read_raw, replace_table, table_path
+from tillroll.sources import loads
+from tillroll.streaming import daily_sales as streaming_daily
+from tillroll.streaming import ingest as streaming_ingest
+from tillroll.streaming import order_quality as streaming_quality
+from tillroll.sources.tables import new_run_dir, parquet_source, read_raw, replace_table, table_path
 
 # Load time of the raw extract when the session names none.
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
@@ -34,9 +39,13 @@ def run_as_of(spark: SparkSession) -> dt.datetime:
     return as_datetime(value) if value else DEFAULT_AS_OF
 
 
+def run_id_for_time(as_of: dt.datetime) -> str:
+    return f"run-{as_of:%Y%m%dT%H%M%S}"
+
+
 def run_id_for(spark: SparkSession, as_of: dt.datetime) -> str:
     """The session's run id, or one derived from the load time so reruns stamp identical rows."""
-    return spark.conf.get("tillroll.run_id", None) or f"run-{as_of:%Y%m%dT%H%M%S}"
+    return spark.conf.get("tillroll.run_id", None) or run_id_for_time(as_of)
 
 
 def _target(spark: SparkSession, target: str | None, name: str) -> str:
@@ -325,3 +334,111 @@ def product_order_count_approx(spark: SparkSession, raw_root: str) -> DataFrame:
 def supplier_delivery_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
     _, s, _ = _star(spark, raw_root)
     return approx.supplier_delivery_quantiles(s["fact_purchases"])
+
+
+# ---------------------------------------------------------------- loads, generation, refresh
+
+
+def _raw_source(raw_root: str, table: str) -> str:
+    return parquet_source(raw_root, table)
+
+
+def shop_orders_load(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    """Load the delivered order files into the raw orders table (declared schema, no NULL order_id)."""
+    path = table_path(_target(spark, target, "raw"), "shop_orders")
+    return loads.load_raw_table(spark, _raw_source(raw_root, "shop_orders"), "shop_orders", path)
+
+
+def order_lines_load(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    path = table_path(_target(spark, target, "raw"), "order_lines")
+    return loads.load_raw_table(spark, _raw_source(raw_root, "order_lines"), "order_lines", path)
+
+
+def purchase_orders_load(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    path = table_path(_target(spark, target, "raw"), "purchase_orders")
+    return loads.load_raw_table(spark, _raw_source(raw_root, "purchase_orders"), "purchase_orders", path)
+
+
+def _sizes(spark: SparkSession, raw_root: str) -> dict[str, int]:
+    """Row counts of the raw tables, which size generated tables like the delivered ones."""
+    counts = table_row_counts(spark, raw_root).collect()
+    return {r["table_name"]: int(r["row_count"]) for r in counts}
+
+
+def generate_orders(spark: SparkSession, raw_root: str, seed: int = 42) -> DataFrame:
+    """Synthetic orders, as many as the delivered order table holds."""
+    n = _sizes(spark, raw_root)["shop_orders"]
+    return generate.generate_orders(spark, run_as_of(spark), n, seed)
+
+
+def generate_sales(spark: SparkSession, raw_root: str, seed: int = 42) -> DataFrame:
+    sizes = _sizes(spark, raw_root)
+    return generate.generate_sales(spark, run_as_of(spark), sizes["order_lines"], sizes["shop_orders"], seed)
+
+
+def generate_purchases(spark: SparkSession, raw_root: str, seed: int = 42) -> DataFrame:
+    n = _sizes(spark, raw_root)["purchase_orders"]
+    return generate.generate_purchases(spark, run_as_of(spark), n, seed)
+
+
+def inject_defects(spark: SparkSession, raw_root: str, seed: int = 42) -> DataFrame:
+    """The delivered orders with independent random defects injected."""
+    return generate.inject_defects(read_raw(spark, raw_root)["shop_orders"], run_as_of(spark), seed)
+
+
+def raw_layer_generate(spark: SparkSession, raw_root: str, target: str | None = None, seed: int = 42) -> DataFrame:
+    """Generate and write a raw layer as large as the delivered one; report row counts."""
+    sizes = _sizes(spark, raw_root)
+    return refresh.raw_layer_generate(
+        spark, _target(spark, target, "raw"), run_as_of(spark), seed,
+        sizes["shop_orders"], sizes["order_lines"], sizes["purchase_orders"],
+    )
+
+
+def warehouse_refresh(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    """Audit, star schema and marts from the raw tables with one load time; 16 row counts."""
+    as_of = run_as_of(spark)
+    return refresh.warehouse_refresh(spark, read_raw(spark, raw_root), _target(spark, target, "warehouse"),
+                                     as_of, run_id_for(spark, as_of))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _await(started) -> None:
+    for q in started if isinstance(started, list) else [started]:
+        q.awaitTermination()
+
+
+def order_lines_stream_ingest(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    """Ingest the sales-line files present now into a raw sales table; return that table."""
+    root = _target(spark, target, "lines_ingest")
+    _await(streaming_ingest.order_lines_stream_ingest(
+        spark, raw_root, root + "/order_lines", root + "/order_lines_quarantine", root + "/checkpoint"))
+    return spark.read.parquet(root + "/order_lines")
+
+
+def order_lines_stream_dedup(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    """Ingest the sales-line files present now, each distinct line once; return the table."""
+    root = _target(spark, target, "lines_dedup")
+    _await(streaming_ingest.order_lines_stream_dedup(spark, raw_root, root + "/order_lines", root + "/checkpoint"))
+    return spark.read.parquet(root + "/order_lines")
+
+
+def daily_sales_stream(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    """Maintain the daily mart from the sales-line stream until the files present now are done."""
+    as_of = run_as_of(spark)
+    root = _target(spark, target, "daily_stream")
+    orders = read_raw(spark, raw_root)["shop_orders"]
+    _await(streaming_daily.daily_sales_stream(spark, raw_root, orders, root + "/mv_daily_sales_summary",
+                                              root + "/state", as_of))
+    return streaming_daily.read_daily_mart(spark, root + "/mv_daily_sales_summary")
+
+
+def order_quality_stream(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    """Running order-rule failure counts over the order files present now."""
+    as_of = run_as_of(spark)
+    root = _target(spark, target, "order_quality")
+    rules = read_raw(spark, raw_root)["dq_rules"]
+    _await(streaming_quality.order_quality_stream(spark, raw_root, rules, root, as_of))
+    return streaming_quality.order_quality_counts(spark, rules, root)

@@ -22,7 +22,7 @@ def table_path(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
-def _parquet_path(root: str, name: str) -> str:
+def parquet_source(root: str, name: str) -> str:
     """A table may be a folder ``name`` or a single file ``name.parquet``."""
     base = table_path(root, name)
     if "://" not in root and not os.path.exists(base) and os.path.exists(base + ".parquet"):
@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(_parquet_path(root, name))
+    df = reader.parquet(parquet_source(root, name))
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return df
