@@ -19,7 +19,7 @@ from tillroll.operators import dimensions as dims
 from tillroll.operators import facts
 from tillroll.operators import marts
 from tillroll.sources.schemas import MART_TABLES, STAR_TABLES
-from tillroll.sources.tables import read_table, table_path, write_tables
+from tillroll.sources.tables import read_table, write_tables
 
 
 def build_dimensions(spark: SparkSession, raw: Mapping[str, DataFrame], as_of: dt.datetime | str,
@@ -86,14 +86,17 @@ def star_schema_build(spark: SparkSession, raw: Mapping[str, DataFrame], target:
     same rows, since keys and attributes are deterministic.
     """
     stored_dims = write_tables(spark, build_dimensions(spark, raw, as_of, days), target, STAR_TABLES)
-    fo = write_tables(
-        spark, {"fact_orders": facts.fact_orders(raw["shop_orders"], raw["order_lines"],
-                                                 stored_dims["dim_customer"], stored_dims["dim_store"], as_of)},
-        target, STAR_TABLES,
-    )["fact_orders"]
-    rest = build_facts(raw, stored_dims, as_of, fact_orders=fo)
-    rest.pop("fact_orders")
-    stored = {**stored_dims, "fact_orders": fo, **write_tables(spark, rest, target, STAR_TABLES)}
+    orders, lines, purchases = raw["shop_orders"], raw["order_lines"], raw["purchase_orders"]
+    first = write_tables(spark, {
+        "fact_orders": facts.fact_orders(orders, lines, stored_dims["dim_customer"], stored_dims["dim_store"], as_of),
+        "fact_purchases": facts.fact_purchases(purchases, stored_dims["dim_supplier"], stored_dims["dim_product"],
+                                               stored_dims["dim_store"], as_of),
+    }, target, STAR_TABLES)
+    sales = write_tables(spark, {
+        "fact_sales": facts.fact_sales(lines, first["fact_orders"], stored_dims["dim_product"],
+                                       stored_dims["dim_store"], as_of),
+    }, target, STAR_TABLES)
+    stored = {**stored_dims, **first, **sales}
     return row_counts({name: stored[name] for name in STAR_TABLES})
 
 
@@ -110,8 +113,3 @@ def marts_refresh(spark: SparkSession, star_root: str, target: str, as_of: dt.da
 def read_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in MART_TABLES}
 
-
-__all__ = [
-    "build_dimensions", "build_facts", "build_star", "build_marts", "row_counts",
-    "star_schema_build", "marts_refresh", "read_star", "read_marts", "table_path",
-]

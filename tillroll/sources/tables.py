@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,18 +83,27 @@ def replace_table(df: DataFrame, path: str, schema: StructType | None = None) ->
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
-                 schemas: Mapping[str, StructType] | None = None) -> dict[str, DataFrame]:
+                 schemas: Mapping[str, StructType] | None = None, parallel: int = 8) -> dict[str, DataFrame]:
     """Write each table under ``root`` and return them read back from storage.
 
-    Reading back cuts the lineage, so later layers start from the stored files
-    instead of recomputing the earlier plans.
+    The tables must not depend on each other. Their jobs are submitted from up
+    to ``parallel`` driver threads at once, so small tables fill the cores a
+    large one leaves idle. Reading back cuts the lineage, so later layers start
+    from the stored files instead of recomputing the earlier plans.
     """
-    out = {}
-    for name, df in tables.items():
+    def write(name: str) -> None:
         schema = schemas.get(name) if schemas else None
-        replace_table(df, table_path(root, name), schema)
-        out[name] = spark.read.parquet(table_path(root, name))
-    return out
+        replace_table(tables[name], table_path(root, name), schema)
+
+    names = list(tables)
+    if parallel > 1 and len(names) > 1:
+        with ThreadPoolExecutor(max_workers=min(parallel, len(names))) as pool:
+            for f in [pool.submit(write, n) for n in names]:
+                f.result()
+    else:
+        for n in names:
+            write(n)
+    return {n: spark.read.parquet(table_path(root, n)) for n in names}
 
 
 def shared_dir(spark: SparkSession) -> str:
