@@ -44,8 +44,12 @@ def purchase_is_valid() -> Column:
 
 
 def cleanse(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows of ``df`` that satisfy ``predicate``; NULL counts as not satisfied."""
-    return df.filter(_ok(predicate))
+    """Rows of ``df`` that satisfy ``predicate``; NULL counts as not satisfied.
+
+    The predicate goes to ``filter`` as it is (a filter already drops NULL), so
+    its conjuncts reach the Parquet scan as pushed filters.
+    """
+    return df.filter(predicate)
 
 
 def valid_orders(orders: DataFrame, as_of: dt.datetime | str) -> DataFrame:
