@@ -69,6 +69,7 @@ CASES = {
     "order_lines_stream_dedup": (jobs.order_lines_stream_dedup, "SELECT DISTINCT * FROM order_lines"),
     "daily_sales_stream": (jobs.daily_sales_stream, marts.DAILY_SALES_SUMMARY_SQL),
     "order_quality_stream": (jobs.order_quality_stream, quality.ORDER_QUALITY_STREAM_SQL),
+    "customer_dimension_merge": (jobs.customer_dimension_merge, star_sql.CUSTOMER_DIMENSION_MERGE_SQL),
 }
 
 

@@ -24,35 +24,43 @@ from tillroll.functions.columns import hash32
 DEFAULT_BUCKETS = 1 << 16
 
 
-def key_bucket(natural_key: str, buckets: int = DEFAULT_BUCKETS):
-    """Bucket of a row: ``hash32(natural key) mod buckets``; a NULL key goes to bucket 0."""
-    return F.coalesce(F.pmod(hash32(natural_key), F.lit(buckets)), F.lit(0)).cast("int")
+def key_bucket(natural_key: str, buckets: int = DEFAULT_BUCKETS, leading: str | None = None):
+    """Bucket of a row: ``hash32(natural key) mod buckets``; a NULL key goes to bucket 0.
+
+    With ``leading`` (a non-negative integer column), buckets are ordered by it
+    first: ``leading * buckets + hash bucket``.
+    """
+    b = F.coalesce(F.pmod(hash32(natural_key), F.lit(buckets)), F.lit(0)).cast("long")
+    if leading is not None:
+        b = F.col(leading).cast("long") * F.lit(buckets) + b
+    return b
 
 
 def with_surrogate_key(df: DataFrame, name: str, natural_key: str,
                        tie_breakers: Sequence[str] | None = None,
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                       buckets: int = DEFAULT_BUCKETS, leading: str | None = None,
+                       offset: str | None = None) -> DataFrame:
     """Prepend a ``name`` column of unique integer keys 1..n, one per row.
 
-    Rows are ordered by bucket, then ``natural_key`` (NULLs first), then
-    ``tie_breakers`` (default: every other column), all ascending with NULLs
-    first. Rows equal on all of these are interchangeable copies.
+    Rows are ordered by ``leading`` (if given), then bucket, then
+    ``natural_key`` (NULLs first), then ``tie_breakers`` (default: every other
+    column), all ascending with NULLs first. Rows equal on all of these are
+    interchangeable copies. ``offset`` names a column (constant over the rows)
+    added to every key, so new rows can be numbered after existing keys.
     """
-    others = [c for c in df.columns if c != natural_key] if tie_breakers is None else list(tie_breakers)
+    skip = {natural_key, leading, offset}
+    others = [c for c in df.columns if c not in skip] if tie_breakers is None else list(tie_breakers)
     order = [F.col(natural_key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in others]
     b = "__key_bucket"
-    with_b = df.withColumn(b, key_bucket(natural_key, buckets))
+    with_b = df.withColumn(b, key_bucket(natural_key, buckets, leading))
     sizes = with_b.groupBy(b).agg(F.count(F.lit(1)).alias("__n"))
-    # Running total over at most `buckets` rows: a tiny single-partition window.
+    # Running total over the non-empty buckets (at most `buckets` per leading value): a small
+    # single-partition window whose size does not grow with the rows.
     offsets = sizes.select(
         b, (F.sum("__n").over(Window.orderBy(b).rowsBetween(Window.unboundedPreceding, 0)) - F.col("__n")).alias("__off")
     )
     numbered = with_b.withColumn("__rn", F.row_number().over(Window.partitionBy(b).orderBy(*order)))
-    keyed = numbered.join(F.broadcast(offsets), b).withColumn(name, (F.col("__off") + F.col("__rn")).cast("bigint"))
-    return keyed.select(name, *df.columns)
-
+    base = F.col("__off") + F.col("__rn") + (F.col(offset) if offset else F.lit(0))
+    keyed = numbered.join(F.broadcast(offsets), b).withColumn(name, base.cast("bigint"))
+    return keyed.select(name, *[c for c in df.columns if c not in (leading, offset)])
 
-def surrogate_key_sql(natural_key: str, order_sql: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """The same key as a DuckDB window expression, for SQL tests of this operator."""
-    bucket = f"coalesce((('0x' || substr(md5(CAST({natural_key} AS VARCHAR)), 1, 8))::BIGINT) % {buckets}, 0)"
-    return f"row_number() OVER (ORDER BY {bucket}, {order_sql})"

@@ -155,3 +155,18 @@ STAR_ROW_COUNTS_SQL = star_query("\nUNION ALL\n".join(
     for t in ["dim_date", "dim_customer", "dim_product", "dim_supplier", "dim_store",
               "fact_orders", "fact_sales", "fact_purchases"]
 ))
+
+CUSTOMER_DIMENSION_MERGE_SQL = f"""
+WITH v AS ({VALID_ORDERS_SQL}),
+s AS (SELECT customer_id, min(order_date) AS first_ts,
+             min(coalesce(CAST(ingested_at AS DATE), DATE '1900-01-01')) AS first_batch
+      FROM v GROUP BY customer_id)
+SELECT CAST(row_number() OVER (ORDER BY (first_batch - DATE '1900-01-01') * 1024
+                                        + coalesce({q.h32('customer_id')} % 1024, 0),
+                               customer_id NULLS FIRST) AS BIGINT) AS customer_key,
+       customer_id, 'Customer ' || customer_id AS customer_name, {q.pick('customer_id', CITIES)} AS city,
+       'GB' AS country, {q.pick('customer_id', CUSTOMER_SEGMENTS)} AS customer_segment,
+       CAST(first_ts AS DATE) AS first_order_date, {AS_OF} AS valid_from,
+       TIMESTAMP '9999-12-31 00:00:00' AS valid_to, true AS is_current
+FROM s
+"""

@@ -19,7 +19,7 @@ from tillroll.functions.columns import as_datetime
 from tillroll.operators import approx, cleanse, generate, marts, quality, reports
 from tillroll.operators import dimensions as dims
 from tillroll.operators.keys import with_surrogate_key
-from tillroll.plans import refresh
+from tillroll.plans import incremental, refresh
 from tillroll.plans.star import build_star, row_counts
 from tillroll.plans.star import marts_refresh as _marts_refresh
 from tillroll.plans.star import star_schema_build as _star_schema_build
@@ -442,3 +442,12 @@ def order_quality_stream(spark: SparkSession, raw_root: str, target: str | None
     rules = read_raw(spark, raw_root)["dq_rules"]
     _await(streaming_quality.order_quality_stream(spark, raw_root, rules, root, as_of))
     return streaming_quality.order_quality_counts(spark, rules, root)
+
+
+# ---------------------------------------------------------------- incremental
+
+
+def customer_dimension_merge(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    """Merge the daily order batches not yet applied into the customer dimension kept under ``target``."""
+    return incremental.customer_dimension_merge(
+        spark, read_raw(spark, raw_root)["shop_orders"], _target(spark, target, "customer_merge"), run_as_of(spark))
