@@ -32,3 +32,27 @@ def test_customer_merge_in_steps_equals_reference(spark, odd_dir):
     assert all(late[c] == k for c, k in early.items())
     sql = star_sql.CUSTOMER_DIMENSION_MERGE_SQL.replace("{as_of}", AS_OF.strftime("%Y-%m-%d %H:%M:%S"))
     assert_same(incremental.customer_dimension_merge(spark, orders, state, AS_OF), duck(odd_dir), sql)
+
+
+def _without_keys(df):
+    keep = [c for c in df.columns if not c.endswith("_key") or c.endswith("date_key")]
+    return rows_of_spark(df.select(*keep))
+
+
+def test_incremental_refresh_ends_equal_to_full_refresh(spark, odd_dir):
+    from tillroll.plans.star import build_marts, build_star
+
+    raw = read_raw(spark, odd_dir)
+    dates = sorted(r[0] for r in raw["shop_orders"].select(incremental.batch_date()).distinct().collect())
+    state = f"{shared_dir(spark)}/incr-{uuid.uuid4().hex}"
+    for cut in [dates[len(dates) // 2], dates[-1]]:
+        arrived = {t: (df.filter(incremental.batch_date() <= F.lit(cut)) if t != "dq_rules" else df)
+                   for t, df in raw.items()}
+        incremental.incremental_warehouse_refresh(spark, arrived, state, AS_OF)
+    counts = rows_of_spark(incremental.incremental_warehouse_refresh(spark, raw, state, AS_OF))
+    star = build_star(spark, raw, AS_OF)
+    full = {**star, **build_marts(star, AS_OF)}
+    assert len(counts) == 15
+    for name, df in full.items():
+        got = spark.read.parquet(f"{state}/{name}/version=000002")
+        assert _without_keys(got.select(*df.columns)) == _without_keys(df), name

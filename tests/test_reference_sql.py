@@ -70,6 +70,7 @@ CASES = {
     "daily_sales_stream": (jobs.daily_sales_stream, marts.DAILY_SALES_SUMMARY_SQL),
     "order_quality_stream": (jobs.order_quality_stream, quality.ORDER_QUALITY_STREAM_SQL),
     "customer_dimension_merge": (jobs.customer_dimension_merge, star_sql.CUSTOMER_DIMENSION_MERGE_SQL),
+    "incremental_warehouse_refresh": (jobs.incremental_warehouse_refresh, marts.STAR_AND_MARTS_ROW_COUNTS_SQL),
 }
 
 

@@ -53,13 +53,16 @@ def with_surrogate_key(df: DataFrame, name: str, natural_key: str,
     order = [F.col(natural_key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in others]
     b = "__key_bucket"
     with_b = df.withColumn(b, key_bucket(natural_key, buckets, leading))
-    sizes = with_b.groupBy(b).agg(F.count(F.lit(1)).alias("__n"))
+    numbered = with_b.withColumn("__rn", F.row_number().over(Window.partitionBy(b).orderBy(*order)))
+    # Bucket sizes come from the numbered rows, which are already partitioned by bucket: the
+    # input is shuffled once and both branches read that shuffle, instead of recomputing the
+    # upstream joins for a separate count.
+    sizes = numbered.groupBy(b).agg(F.max("__rn").alias("__n"))
     # Running total over the non-empty buckets (at most `buckets` per leading value): a small
     # single-partition window whose size does not grow with the rows.
     offsets = sizes.select(
         b, (F.sum("__n").over(Window.orderBy(b).rowsBetween(Window.unboundedPreceding, 0)) - F.col("__n")).alias("__off")
     )
-    numbered = with_b.withColumn("__rn", F.row_number().over(Window.partitionBy(b).orderBy(*order)))
     base = F.col("__off") + F.col("__rn") + (F.col(offset) if offset else F.lit(0))
     keyed = numbered.join(F.broadcast(offsets), b).withColumn(name, base.cast("bigint"))
     return keyed.select(name, *[c for c in df.columns if c not in (leading, offset)])

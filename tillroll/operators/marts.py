@@ -398,3 +398,4 @@ WAREHOUSE_ROW_COUNTS_SQL = (
     "SELECT 'quality_log' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dq_rules\nUNION ALL\n"
     + "SELECT * FROM (" + STAR_ROW_COUNTS_SQL + ")\nUNION ALL\n" + MARTS_ROW_COUNTS_SQL
 )
+STAR_AND_MARTS_ROW_COUNTS_SQL = "SELECT * FROM (" + STAR_ROW_COUNTS_SQL + ")\nUNION ALL\n" + MARTS_ROW_COUNTS_SQL

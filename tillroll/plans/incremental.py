@@ -21,11 +21,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import CITIES, CUSTOMER_SEGMENTS, as_of_lit, pick
-from tillroll.operators.cleanse import valid_orders
-from tillroll.operators.dimensions import OPEN_END
+from tillroll.functions.columns import (
+    CITIES,
+    CUSTOMER_SEGMENTS,
+    PAYMENT_TERMS,
+    STORE_REGIONS,
+    STORE_TYPES,
+    SUPPLIER_COUNTRIES,
+    as_of_lit,
+    date_key,
+    mean_money,
+    pick,
+)
+from tillroll.operators import dimensions as dims
+from tillroll.operators.cleanse import valid_orders, valid_purchases, valid_sales
+from tillroll.operators.dimensions import OPEN_END, subcategory
 from tillroll.operators.keys import with_surrogate_key
-from tillroll.sources.schemas import DIM_CUSTOMER
+from tillroll.plans.star import build_marts, row_counts
+from tillroll.sources.schemas import DIM_CUSTOMER, MART_TABLES
 
 # Batch date of rows without a load time: before every real batch.
 UNDATED_BATCH = dt.date(1900, 1, 1)
@@ -37,9 +50,9 @@ def batch_date(col: str = "ingested_at") -> F.Column:
     return F.coalesce(F.to_date(col), F.lit(UNDATED_BATCH))
 
 
-def _batch_day(col: str) -> F.Column:
+def _batch_day(col: str | F.Column) -> F.Column:
     """Days since the undated batch: a small non-negative integer that orders batches."""
-    return F.datediff(F.col(col), F.lit(UNDATED_BATCH))
+    return F.datediff(F.col(col) if isinstance(col, str) else col, F.lit(UNDATED_BATCH))
 
 
 def merge_customers(existing: DataFrame | None, orders: DataFrame, as_of: dt.datetime | str) -> DataFrame:
@@ -136,3 +149,228 @@ def customer_dimension_merge(spark: SparkSession, orders: DataFrame, state: str,
         log.record(pending, version + 1)
     current = log.current()
     return current.select(*DIM_CUSTOMER.fieldNames()) if current is not None else spark.createDataFrame([], DIM_CUSTOMER)
+
+
+# ---------------------------------------------------------------- whole warehouse
+
+
+def _top(df: DataFrame | None, key: str) -> DataFrame:
+    """One row, ``__top``: the largest ``key`` so far (0 when none), joined on a constant ``__one``."""
+    if df is None:
+        raise ValueError("no table")
+    return F.broadcast(df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("__top"))
+                       .withColumn("__one", F.lit(1)))
+
+
+def _number_new(fresh: DataFrame, existing: DataFrame | None, key: str, natural_key: str,
+                day_col: str = "__day") -> DataFrame:
+    """Key ``fresh`` rows after the largest key of ``existing``, ordered by batch day, bucket and id."""
+    spark = fresh.sparkSession
+    if existing is None:
+        existing = spark.createDataFrame([], f"{key} bigint")
+    with_top = fresh.withColumn("__one", F.lit(1)).join(_top(existing, key), "__one").drop("__one")
+    return with_surrogate_key(with_top, key, natural_key, buckets=MERGE_BUCKETS, leading=day_col, offset="__top")
+
+
+def merge_products(existing: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """Merge sales lines into the product dimension, keeping ``__price_sum``/``__price_n`` for the mean.
+
+    Greatest name and category and the price totals combine across batches, so
+    the merged row equals the one built from all lines at once.
+    """
+    new = (lines.filter(F.col("quantity") > 0).groupBy("product_id").agg(
+        F.max("product_name").alias("n_name"), F.max("category").alias("n_cat"),
+        F.sum("unit_price").alias("n_sum"), F.count("unit_price").alias("n_cnt"),
+        F.min(batch_date()).alias("__first_batch")))
+    if existing is None:
+        existing = new.sparkSession.createDataFrame(
+            [], "product_key bigint, product_id string, product_name string, category string, "
+                "__price_sum decimal(28,2), __price_n bigint")
+    old = existing.select("product_key", F.col("product_id").alias("o_id"), "product_name", "category",
+                          "__price_sum", "__price_n")
+    both = old.join(new, old["o_id"].eqNullSafe(new["product_id"]), "full")
+    merged = both.select(
+        "product_key",
+        F.coalesce(F.col("o_id"), F.col("product_id")).alias("product_id"),
+        F.greatest("product_name", "n_name").alias("product_name"),
+        F.greatest("category", "n_cat").alias("category"),
+        (F.coalesce(F.col("__price_sum"), F.lit(0)) + F.coalesce(F.col("n_sum"), F.lit(0))).cast("decimal(28,2)")
+        .alias("__price_sum"),
+        (F.coalesce(F.col("__price_n"), F.lit(0)) + F.coalesce(F.col("n_cnt"), F.lit(0))).alias("__price_n"),
+        _batch_day("__first_batch").alias("__day"),
+    )
+    known = merged.filter(F.col("product_key").isNotNull()).drop("__day")
+    fresh = _number_new(merged.filter(F.col("product_key").isNull()).drop("product_key"), existing,
+                        "product_key", "product_id")
+    out = known.unionByName(fresh.select(*known.columns))
+    price_sum = F.when(F.col("__price_n") > 0, F.col("__price_sum"))
+    return out.select(
+        "product_key", "product_id", "product_name", "category", subcategory(F.col("category")).alias("subcategory"),
+        F.lit("BrandX").alias("brand"), mean_money(price_sum, "__price_n").alias("list_price"),
+        F.lit(True).alias("is_active"), "__price_sum", "__price_n",
+    )
+
+
+def merge_suppliers(existing: DataFrame | None, purchases: DataFrame) -> DataFrame:
+    new = (purchases.filter(F.col("supplier_id").isNotNull()).groupBy("supplier_id")
+           .agg(F.max("supplier_name").alias("n_name"), F.min(batch_date()).alias("__first_batch")))
+    if existing is None:
+        existing = new.sparkSession.createDataFrame([], "supplier_key bigint, supplier_id string, supplier_name string")
+    old = existing.select("supplier_key", "supplier_id", "supplier_name")
+    merged = old.join(new, "supplier_id", "full").select(
+        "supplier_key", "supplier_id", F.greatest("supplier_name", "n_name").alias("supplier_name"),
+        _batch_day("__first_batch").alias("__day"))
+    known = merged.filter(F.col("supplier_key").isNotNull()).drop("__day")
+    fresh = _number_new(merged.filter(F.col("supplier_key").isNull()).drop("supplier_key"), existing,
+                        "supplier_key", "supplier_id")
+    out = known.unionByName(fresh.select(*known.columns))
+    return out.select("supplier_key", "supplier_id", "supplier_name",
+                      pick("supplier_id", SUPPLIER_COUNTRIES).alias("country"),
+                      pick("supplier_id", PAYMENT_TERMS).alias("payment_terms"), F.lit(True).alias("is_active"))
+
+
+def merge_stores(existing: DataFrame | None, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    ids = (orders.select("store_id", batch_date().alias("b")).unionByName(lines.select("store_id", batch_date().alias("b")))
+           .filter(F.col("store_id").isNotNull()).groupBy("store_id").agg(F.min("b").alias("__first_batch")))
+    if existing is None:
+        existing = ids.sparkSession.createDataFrame([], "store_key bigint, store_id string")
+    fresh = _number_new(ids.join(existing.select("store_id"), "store_id", "left_anti")
+                        .select("store_id", _batch_day("__first_batch").alias("__day")),
+                        existing, "store_key", "store_id")
+    out = existing.select("store_key", "store_id").unionByName(fresh.select("store_key", "store_id"))
+    return out.select(
+        "store_key", "store_id", F.concat(F.lit("Store "), F.col("store_id")).alias("store_name"),
+        pick("store_id", CITIES).alias("city"), pick("store_id", STORE_REGIONS).alias("region"),
+        F.lit("GB").alias("country"), pick("store_id", STORE_TYPES).alias("store_type"))
+
+
+RAW_IDS = {"shop_orders": "order_id", "order_lines": "sale_id", "purchase_orders": "purchase_id"}
+INCREMENTAL_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_supplier", "dim_store",
+                      "fact_orders", "fact_sales", "fact_purchases")
+
+
+def _dynamic_overwrite(df: DataFrame, path: str, by: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+
+
+def _accumulate(spark: SparkSession, state: str, table: str, delivered: DataFrame,
+                pending: list[dt.date], applied: list[dt.date]) -> DataFrame:
+    """Store the pending batches of a raw table with an arrival key ``row_key``; return all applied rows.
+
+    Arrival keys continue after the largest key of the batches already applied,
+    so rewriting a pending batch after a stop gives it the same keys again.
+    """
+    path = f"{state}/raw/{table}"
+    prior = spark.read.parquet(path).filter(F.col("batch").isin(applied)) if applied else None
+    new = (delivered.filter(batch_date().isin(pending)).withColumn("batch", batch_date())
+           .withColumn("__day", _batch_day("batch")))
+    _dynamic_overwrite(_number_new(new, prior, "row_key", RAW_IDS[table]), path, "batch")
+    return spark.read.parquet(path).filter(F.col("batch").isin(applied + pending))
+
+
+def _star_version(spark: SparkSession, log: BatchLog, version: int) -> dict[str, DataFrame] | None:
+    if not version:
+        return None
+    return {t: spark.read.parquet(f"{log.state}/{t}/version={version:06d}") for t in INCREMENTAL_TABLES
+            + ("dim_product_totals",)}
+
+
+def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame], state: str,
+                                  as_of: dt.datetime | str) -> DataFrame:
+    """Apply every pending daily batch of the raw tables to the star schema and marts kept under ``state``.
+
+    Dimensions merge the new rows into the previous version (existing keys
+    stay). Order and purchase facts are keyed by the arrival key of their raw
+    row, so a fact row keeps its key across runs; a purchase of a product or
+    store not yet known is held back and enters once the dimension has it. The
+    sales fact keeps its earlier pairs and adds the pairs formed by new lines or
+    by new orders (lines that arrived before their order are paired then). The
+    marts are rebuilt from the new star version. Returns the row counts of the
+    fifteen tables of the latest version.
+    """
+    log = BatchLog(spark, state, "warehouse")
+    applied_set, version = log.applied()
+    dates = set()
+    for t in RAW_IDS:
+        dates |= set(pending_batches(raw[t], applied_set))
+    pending, applied = sorted(dates), sorted(applied_set)
+    if pending:
+        acc = {t: _accumulate(spark, state, t, raw[t], pending, applied) for t in RAW_IDS}
+        new = {t: acc[t].filter(F.col("batch").isin(pending)) for t in RAW_IDS}
+        prev = _star_version(spark, log, version)
+        nxt = version + 1
+
+        def path(t: str) -> str:
+            return f"{state}/{t}/version={nxt:06d}"
+
+        def put(t: str, df: DataFrame) -> DataFrame:
+            df.write.mode("overwrite").parquet(path(t))
+            return spark.read.parquet(path(t))
+
+        d_date = put("dim_date", dims.dim_date(spark, as_of))
+        d_cust = put("dim_customer", merge_customers(prev["dim_customer"] if prev else None,
+                                                     new["shop_orders"], as_of))
+        prev_prod = prev["dim_product_totals"] if prev else None
+        totals = put("dim_product_totals", merge_products(prev_prod, new["order_lines"]))
+        d_prod = put("dim_product", totals.drop("__price_sum", "__price_n"))
+        d_supp = put("dim_supplier", merge_suppliers(prev["dim_supplier"] if prev else None, new["purchase_orders"]))
+        d_store = put("dim_store", merge_stores(prev["dim_store"] if prev else None, new["shop_orders"],
+                                                new["order_lines"]))
+
+        lines_all, orders_all = acc["order_lines"], acc["shop_orders"]
+        counts = lines_all.groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("item_count"))
+        orders_ok = valid_orders(orders_all, as_of).filter(F.col("store_id").isNotNull())
+        fo = put("fact_orders", orders_ok.join(counts, "order_id", "left")
+                 .join(d_cust.select("customer_id", "customer_key"), "customer_id")
+                 .join(d_store.select("store_id", "store_key"), "store_id")
+                 .select(F.col("row_key").alias("order_key"), "order_id", "customer_key", "customer_id", "store_key",
+                         "store_id", date_key("order_date").alias("order_date_key"), "order_status",
+                         "payment_method", "channel", "total_amount",
+                         F.coalesce(F.col("item_count"), F.lit(0)).cast("int").alias("item_count"),
+                         as_of_lit(as_of).alias("loaded_at")))
+
+        def pairs(lines: DataFrame, orders: DataFrame) -> DataFrame:
+            return (valid_sales(lines).select(F.col("row_key").alias("__line"), *[c for c in lines.columns
+                                                                                    if c not in ("row_key",)])
+                    .join(orders.select("order_id", "order_key", F.col("batch").alias("__obatch")), "order_id")
+                    .join(d_prod.select("product_id", "product_key"), "product_id")
+                    .join(d_store.select("store_id", "store_key"), "store_id"))
+
+        fo_batches = fo.join(orders_all.select(F.col("row_key").alias("order_key"), "batch"), "order_key")
+        fresh_pairs = pairs(new["order_lines"], fo_batches).unionByName(
+            pairs(lines_all.filter(~F.col("batch").isin(pending)), fo_batches.filter(F.col("batch").isin(pending))))
+        fresh_pairs = fresh_pairs.select(
+            "sale_id", "order_key", "order_id", "product_key", "product_id", "store_key", "store_id",
+            date_key("sale_date").alias("sale_date_key"), "quantity", "unit_price", "discount_pct", "net_amount",
+            as_of_lit(as_of).alias("loaded_at"),
+            _batch_day(F.greatest(F.col("batch"), F.col("__obatch"))).alias("__day"),
+            F.col("__line"))
+        old_sales = prev["fact_sales"] if prev else None
+        numbered = _number_new(fresh_pairs, old_sales, "sale_key", "sale_id")
+        cols = ["sale_key", "sale_id", "order_key", "order_id", "product_key", "product_id", "store_key", "store_id",
+                "sale_date_key", "quantity", "unit_price", "discount_pct", "net_amount", "loaded_at"]
+        fs_new = numbered.select(*cols)
+        fs = put("fact_sales", old_sales.select(*cols).unionByName(fs_new) if old_sales is not None else fs_new)
+
+        fp = put("fact_purchases", valid_purchases(acc["purchase_orders"])
+                 .join(d_supp.select("supplier_id", "supplier_key"), "supplier_id")
+                 .join(d_prod.select("product_id", "product_key"), "product_id")
+                 .join(d_store.select("store_id", "store_key"), "store_id")
+                 .select(F.col("row_key").alias("purchase_key"), "purchase_id", "supplier_key", "supplier_id",
+                         "product_key", "product_id", "store_key", "store_id",
+                         date_key("purchase_date").alias("purchase_date_key"), "quantity", "unit_cost", "total_cost",
+                         "purchase_status",
+                         F.datediff(F.to_date("actual_delivery"), F.to_date("purchase_date")).cast("int")
+                         .alias("delivery_days"), as_of_lit(as_of).alias("loaded_at")))
+
+        star = {"dim_date": d_date, "dim_customer": d_cust, "dim_product": d_prod, "dim_supplier": d_supp,
+                "dim_store": d_store, "fact_orders": fo, "fact_sales": fs, "fact_purchases": fp}
+        for name, df in build_marts(star, as_of).items():
+            put(name, df)
+        log.record(pending, nxt)
+        version = nxt
+    latest = {t: spark.read.parquet(f"{state}/{t}/version={version:06d}")
+              for t in INCREMENTAL_TABLES + tuple(MART_TABLES)} if version else {}
+    if not latest:
+        raise ValueError("no batches to apply")
+    return row_counts(latest)

@@ -451,3 +451,10 @@ def customer_dimension_merge(spark: SparkSession, raw_root: str, target: str | N
     """Merge the daily order batches not yet applied into the customer dimension kept under ``target``."""
     return incremental.customer_dimension_merge(
         spark, read_raw(spark, raw_root)["shop_orders"], _target(spark, target, "customer_merge"), run_as_of(spark))
+
+
+def incremental_warehouse_refresh(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    """Apply the daily raw batches not yet applied to the star schema and marts kept under ``target``."""
+    raw = read_raw(spark, raw_root)
+    return incremental.incremental_warehouse_refresh(
+        spark, raw, _target(spark, target, "incremental"), run_as_of(spark))
