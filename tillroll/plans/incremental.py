@@ -264,7 +264,10 @@ def _accumulate(spark: SparkSession, state: str, table: str, delivered: DataFram
     prior = spark.read.parquet(path).filter(F.col("batch").isin(applied)) if applied else None
     new = (delivered.filter(batch_date().isin(pending)).withColumn("batch", batch_date())
            .withColumn("__day", _batch_day("batch")))
-    _dynamic_overwrite(_number_new(new, prior, "row_key", RAW_IDS[table]), path, "batch")
+    keyed = _number_new(new, prior, "row_key", RAW_IDS[table])
+    # Range partitioning on (batch, row_key) writes about one file per batch day while still
+    # splitting a large day over several tasks.
+    _dynamic_overwrite(keyed.repartitionByRange("batch", "row_key"), path, "batch")
     return spark.read.parquet(path).filter(F.col("batch").isin(applied + pending))
 
 
