@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import hash32
 
-# Default bucket count: far more buckets than tasks, so window partitions stay small.
-DEFAULT_BUCKETS = 1 << 16
+# Default bucket count: far more buckets than tasks, so each window partition stays small
+# (about 8 million rows per bucket for a two-trillion-row fact) while the offset table
+# (one row per non-empty bucket) stays small enough to broadcast.
+DEFAULT_BUCKETS = 1 << 18
 
 
 def key_bucket(natural_key: str, buckets: int = DEFAULT_BUCKETS, leading: str | None = None):
