@@ -1,4 +1,4 @@
-"""Every exact query against independently written DuckDB SQL over the same tables."""
+"""Every exact query against DuckDB SQL written independently over the same tables."""
 
 from __future__ import annotations
 
@@ -80,7 +80,7 @@ def _sql(text: str) -> str:
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, scale, name):
+def test_matches_expected_sql(spark, data_dir, scale, name):
     job, sql = CASES[name]
     root = f"{data_dir}/{scale}"
     assert_same(job(spark, root), duck(root), _sql(sql))

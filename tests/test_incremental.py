@@ -14,7 +14,7 @@ from tillroll.sources.tables import read_raw, shared_dir
 AS_OF = jobs.DEFAULT_AS_OF
 
 
-def test_customer_merge_in_steps_equals_reference(spark, odd_dir):
+def test_customer_merge_in_steps_equals_one_merge(spark, odd_dir):
     orders = read_raw(spark, odd_dir)["shop_orders"]
     dates = sorted(r[0] for r in orders.select(incremental.batch_date()).distinct().collect())
     cuts = [dates[len(dates) // 3], dates[2 * len(dates) // 3], dates[-1]]

@@ -1,7 +1,7 @@
-"""DuckDB spellings of the column functions, for the reference SQL that tests compare against.
+"""DuckDB spellings of the column functions, for the SQL that states expected rows in tests.
 
 Each helper returns SQL text that computes in DuckDB what the like-named Spark
-expression computes, so reference queries can state exact expected rows,
+expression computes, so SQL statements can give exact expected rows,
 derived attributes and surrogate keys included.
 """
 

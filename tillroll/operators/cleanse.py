@@ -151,7 +151,7 @@ def rejected_purchases(purchases: DataFrame, dim_product: DataFrame, dim_store:
     )
 
 
-# Reference SQL (DuckDB) for the quarantines.
+# Expected rows stated in DuckDB SQL for the quarantines.
 _ORDER_BAD_STATUS = "(order_status IS NULL OR order_status NOT IN ('PENDING', 'PROCESSING', 'SHIPPED', 'DELIVERED'))"
 REJECTED_ORDERS_SQL = f"""
 SELECT * FROM (

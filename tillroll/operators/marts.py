@@ -270,7 +270,7 @@ def sales_vs_purchases(fact_sales: DataFrame, fact_purchases: DataFrame, dim_dat
     )
 
 
-# Reference SQL (DuckDB, over the raw tables) for each mart, used by the tests.
+# Expected rows of each mart stated in DuckDB SQL over the raw tables, for the tests.
 DAILY_SALES_SUMMARY_SQL = star_query(f"""
 SELECT d.full_date, CAST(count(DISTINCT fs.order_key) AS BIGINT) AS total_orders,
        CAST(sum(fs.quantity) AS BIGINT) AS total_quantity,

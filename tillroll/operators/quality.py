@@ -241,7 +241,7 @@ def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule],
     )
 
 
-# Reference SQL (DuckDB) for the fixed checks.
+# Expected rows stated in DuckDB SQL for the fixed checks.
 def _check_sql(table: str, column: str, failed: str) -> str:
     return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
             f"CAST(count(*) FILTER (WHERE {failed}) AS BIGINT) AS failed_records, "

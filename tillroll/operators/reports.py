@@ -163,7 +163,7 @@ def total_cost_recompute(purchases: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reports.
+# Expected rows stated in DuckDB SQL for the reports.
 DUPLICATE_ORDERS_REPORT_SQL = """
 SELECT order_id, CAST(count(*) AS BIGINT) AS row_count,
        CAST(count(DISTINCT (customer_id, order_date, order_status, payment_method, total_amount, currency,

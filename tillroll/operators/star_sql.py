@@ -1,7 +1,7 @@
-"""The star schema stated in DuckDB SQL over the raw tables, as reference for tests.
+"""The star schema stated in DuckDB SQL over the raw tables, to state expected rows in tests.
 
 ``STAR_SQL`` is a ``WITH`` prefix defining the cleansed tables, the five
-dimensions and the three facts under their own names; a reference query appends
+dimensions and the three facts under their own names; an expected-result query appends
 its ``SELECT``. Surrogate keys follow the same ordering as ``with_surrogate_key``,
 so key values agree with the Spark build. ``{as_of}`` is the run's load time.
 """
@@ -140,7 +140,7 @@ fact_purchases AS ({FACT_PURCHASES_SQL})
 
 
 def star_query(select: str) -> str:
-    """A complete reference query: the star-schema prefix followed by ``select``."""
+    """A complete expected-result query: the star-schema prefix followed by ``select``."""
     return STAR_SQL + select
 
 
