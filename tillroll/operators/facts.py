@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_of_lit, date_key
 from tillroll.operators.cleanse import valid_orders, valid_purchases, valid_sales
+from tillroll.operators.joins import lookup
 from tillroll.operators.keys import with_surrogate_key
 
 # Raw columns that order rows sharing an identifier when keys are assigned.
@@ -40,18 +41,18 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 
 def fact_orders(orders: DataFrame, lines: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
-                as_of: dt.datetime | str) -> DataFrame:
+                as_of: dt.datetime | str, dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Valid orders with a store, keyed to their customer and store, with the raw line count.
 
     Repeated orders give one row each. ``order_date_key`` is computed from the
-    date, also for dates outside the calendar.
+    date, also for dates outside the calendar. ``dim_rows`` gives known
+    dimension sizes, which let small dimensions be broadcast.
     """
+    n = dim_rows or {}
     valid = valid_orders(orders, as_of).filter(F.col("store_id").isNotNull())
-    joined = (
-        valid.join(line_counts(lines), "order_id", "left")
-        .join(dim_customer.select("customer_id", "customer_key"), "customer_id")
-        .join(dim_store.select("store_id", "store_key"), "store_id")
-    )
+    joined = valid.join(line_counts(lines), "order_id", "left")
+    joined = lookup(joined, dim_customer, "customer_id", ["customer_key"], n.get("dim_customer"))
+    joined = lookup(joined, dim_store, "store_id", ["store_key"], n.get("dim_store"))
     keyed = with_surrogate_key(
         joined.select("order_id", *ORDER_TIE_BREAKERS, "customer_key", "store_key", "item_count"),
         "order_key", "order_id", tie_breakers=ORDER_TIE_BREAKERS,
@@ -79,18 +80,16 @@ def order_key_map(orders: DataFrame, as_of: dt.datetime | str) -> DataFrame:
 
 
 def fact_sales(lines: DataFrame, fact_orders_df: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
-               as_of: dt.datetime | str) -> DataFrame:
+               as_of: dt.datetime | str, dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Valid lines paired with each order-fact row of their order_id, keyed to product and line store.
 
     A line of an order that is present twice appears twice, with different
     ``order_key``. Lines without a known product or store are dropped.
     """
-    joined = (
-        valid_sales(lines)
-        .join(fact_orders_df.select("order_id", "order_key"), "order_id")
-        .join(dim_product.select("product_id", "product_key"), "product_id")
-        .join(dim_store.select("store_id", "store_key"), "store_id")
-    )
+    n = dim_rows or {}
+    joined = valid_sales(lines).join(fact_orders_df.select("order_id", "order_key"), "order_id")
+    joined = lookup(joined, dim_product, "product_id", ["product_key"], n.get("dim_product"))
+    joined = lookup(joined, dim_store, "store_id", ["store_key"], n.get("dim_store"))
     keyed = with_surrogate_key(
         joined.select("sale_id", *SALE_TIE_BREAKERS, "product_key", "store_key"),
         "sale_key", "sale_id", tie_breakers=SALE_TIE_BREAKERS,
@@ -104,19 +103,17 @@ def fact_sales(lines: DataFrame, fact_orders_df: DataFrame, dim_product: DataFra
 
 
 def fact_purchases(purchases: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
-                   as_of: dt.datetime | str) -> DataFrame:
+                   as_of: dt.datetime | str, dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Valid purchases with supplier, product and store keys and delivery time in calendar days.
 
     Purchases of never-sold products or of stores seen only on purchases drop out
     of the inner joins. ``delivery_days`` counts midnights from purchase to
     delivery; it may be negative, and is NULL when either time is NULL.
     """
-    joined = (
-        valid_purchases(purchases)
-        .join(dim_supplier.select("supplier_id", "supplier_key"), "supplier_id")
-        .join(dim_product.select("product_id", "product_key"), "product_id")
-        .join(dim_store.select("store_id", "store_key"), "store_id")
-    )
+    n = dim_rows or {}
+    joined = lookup(valid_purchases(purchases), dim_supplier, "supplier_id", ["supplier_key"], n.get("dim_supplier"))
+    joined = lookup(joined, dim_product, "product_id", ["product_key"], n.get("dim_product"))
+    joined = lookup(joined, dim_store, "store_id", ["store_key"], n.get("dim_store"))
     keyed = with_surrogate_key(
         joined.select("purchase_id", *PURCHASE_TIE_BREAKERS, "supplier_key", "product_key", "store_key"),
         "purchase_key", "purchase_id", tie_breakers=PURCHASE_TIE_BREAKERS,

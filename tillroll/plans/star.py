@@ -86,18 +86,24 @@ def star_schema_build(spark: SparkSession, raw: Mapping[str, DataFrame], target:
     same rows, since keys and attributes are deterministic.
     """
     stored_dims = write_tables(spark, build_dimensions(spark, raw, as_of, days), target, STAR_TABLES)
+    # Exact sizes of the stored dimensions decide which lookups may broadcast.
+    dim_counts = row_counts(stored_dims)
+    sizes = {r["table_name"]: int(r["row_count"]) for r in dim_counts.collect()}
     orders, lines, purchases = raw["shop_orders"], raw["order_lines"], raw["purchase_orders"]
     first = write_tables(spark, {
-        "fact_orders": facts.fact_orders(orders, lines, stored_dims["dim_customer"], stored_dims["dim_store"], as_of),
+        "fact_orders": facts.fact_orders(orders, lines, stored_dims["dim_customer"], stored_dims["dim_store"], as_of,
+                                         sizes),
         "fact_purchases": facts.fact_purchases(purchases, stored_dims["dim_supplier"], stored_dims["dim_product"],
-                                               stored_dims["dim_store"], as_of),
+                                               stored_dims["dim_store"], as_of, sizes),
     }, target, STAR_TABLES)
     sales = write_tables(spark, {
         "fact_sales": facts.fact_sales(lines, first["fact_orders"], stored_dims["dim_product"],
-                                       stored_dims["dim_store"], as_of),
+                                       stored_dims["dim_store"], as_of, sizes),
     }, target, STAR_TABLES)
-    stored = {**stored_dims, **first, **sales}
-    return row_counts({name: stored[name] for name in STAR_TABLES})
+    fact_counts = row_counts({**first, **sales})
+    counted = {r["table_name"]: int(r["row_count"]) for r in fact_counts.collect()}
+    counted.update(sizes)
+    return spark.createDataFrame([(name, counted[name]) for name in STAR_TABLES], "table_name string, row_count bigint")
 
 
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
