@@ -59,7 +59,9 @@ def daily_sales_stream(spark: SparkSession, source_root: str, orders: DataFrame,
         contrib = _contributions(batch)
         if contrib.isEmpty():
             return
-        (contrib.withColumn("batch", F.lit(batch_id))
+        # Range partitioning on (date, order) writes about one file per touched date while
+        # still splitting a busy date over several tasks.
+        (contrib.withColumn("batch", F.lit(batch_id)).repartitionByRange("full_date", "order_key")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("full_date", "batch").parquet(contrib_path))
         written = batch.sparkSession.read.parquet(contrib_path)
@@ -71,7 +73,8 @@ def daily_sales_stream(spark: SparkSession, source_root: str, orders: DataFrame,
             .agg(F.sum("lines").alias("lines"), F.sum("qty").alias("qty"), F.sum("gross").alias("gross"),
                  F.sum("net").alias("net"), F.max("total_amount").alias("total_amount"))
         )
-        rows = daily_summary_from_orders(per_order, as_of)
+        # At most one row per calendar day: one task writes them, one file per day.
+        rows = daily_summary_from_orders(per_order, as_of).repartition(1)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("full_date").parquet(mart))
 
