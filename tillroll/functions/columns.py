@@ -37,10 +37,17 @@ def col(c: ColumnOrName) -> Column:
 
 
 def as_of_lit(as_of: dt.datetime | str) -> Column:
-    """The run's load time as a ``timestamp_ntz`` literal (one clock per run)."""
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of).cast("timestamp_ntz")
+    """The run's load time as a ``timestamp_ntz`` literal (one clock per run).
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift the wall-clock value.
+    """
+    return ntz_lit(as_datetime(as_of))
+
+
+def ntz_lit(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal with exactly the given wall-clock value."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def as_datetime(as_of: dt.datetime | str) -> dt.datetime:

@@ -23,6 +23,7 @@ from tillroll.functions.columns import (
     as_of_lit,
     date_key,
     mean_money,
+    ntz_lit,
     pick,
     week_of_year,
 )
@@ -82,7 +83,7 @@ def dim_customer(orders: DataFrame, as_of: dt.datetime | str) -> DataFrame:
         pick("customer_id", CUSTOMER_SEGMENTS).alias("customer_segment"),
         F.to_date("first_ts").alias("first_order_date"),
         as_of_lit(as_of).alias("valid_from"),
-        F.lit(OPEN_END).cast("timestamp_ntz").alias("valid_to"),
+        ntz_lit(OPEN_END).alias("valid_to"),
         F.lit(True).alias("is_current"),
     )
     return with_surrogate_key(dim, "customer_key", "customer_id", tie_breakers=[])

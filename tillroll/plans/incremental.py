@@ -31,6 +31,7 @@ from tillroll.functions.columns import (
     as_of_lit,
     date_key,
     mean_money,
+    ntz_lit,
     pick,
 )
 from tillroll.operators import dimensions as dims
@@ -86,7 +87,7 @@ def merge_customers(existing: DataFrame | None, orders: DataFrame, as_of: dt.dat
         pick("customer_id", CUSTOMER_SEGMENTS).alias("customer_segment"),
         F.col("__first_date").alias("first_order_date"),
         as_of_lit(as_of).alias("valid_from"),
-        F.lit(OPEN_END).cast("timestamp_ntz").alias("valid_to"),
+        ntz_lit(OPEN_END).alias("valid_to"),
         F.lit(True).alias("is_current"),
     )
     # One row: the largest existing key, joined on a constant so every new row can add it.
@@ -278,6 +279,87 @@ def _star_version(spark: SparkSession, log: BatchLog, version: int) -> dict[str,
             + ("dim_product_totals",)}
 
 
+def _changed(new: DataFrame, old: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Keys of ``new`` rows that are absent from ``old`` or differ from it in any of ``cols`` (NULLs equal)."""
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
+    return (
+        new.alias("n").join(old.alias("o"), F.col(f"n.{key}") == F.col(f"o.{key}"), "left")
+        .filter(F.col(f"o.{key}").isNull() | ~same)
+        .select(F.col(f"n.{key}").alias(key))
+    )
+
+
+def _replace_groups(old: DataFrame, fresh: DataFrame, affected: DataFrame, keys: list[str]) -> DataFrame:
+    """``old`` without the rows of the ``affected`` groups, plus ``fresh`` (the recomputed rows of those groups)."""
+    return old.join(affected, keys, "left_anti").unionByName(fresh.select(*old.columns))
+
+
+def update_marts(star: dict[str, DataFrame], prev: dict[str, DataFrame], new_sales: DataFrame,
+                 marts_before: dict[str, DataFrame], as_of: dt.datetime | str) -> dict[str, DataFrame]:
+    """Recompute only the mart rows whose groups the new facts or changed dimension rows touch.
+
+    A group (a day, a month, a customer, a product, a store, a supplier) is
+    rebuilt from all of its facts and replaces its earlier row; every other row
+    is carried over unchanged.
+    """
+    from tillroll.operators import marts as m
+
+    fs, fo, fp = star["fact_sales"], star["fact_orders"], star["fact_purchases"]
+    cal = F.broadcast(star["dim_date"].select("date_key", "full_date", "year", "month"))
+    new_orders = fo.join(prev["fact_orders"].select("order_key"), "order_key", "left_anti")
+    new_purchases = fp.join(prev["fact_purchases"].select("purchase_key"), "purchase_key", "left_anti")
+    changed_products = _changed(star["dim_product"], prev["dim_product"], "product_key",
+                                ["product_name", "category", "list_price"])
+    changed_suppliers = _changed(star["dim_supplier"], prev["dim_supplier"], "supplier_key", ["supplier_name"])
+
+    days = new_sales.join(cal, F.col("sale_date_key") == F.col("date_key")).select("full_date").distinct()
+    day_keys = days.join(cal, "full_date").select(F.col("date_key").alias("sale_date_key"))
+    daily = m.daily_sales_summary(fs.join(day_keys, "sale_date_key", "left_semi"), fo, star["dim_date"], as_of)
+
+    touched_sales = new_sales.select("sale_date_key").unionByName(
+        fs.join(changed_products, "product_key", "left_semi").select("sale_date_key"))
+    months = touched_sales.join(cal, F.col("sale_date_key") == F.col("date_key")).select("year", "month").distinct()
+    month_keys = months.join(cal, ["year", "month"]).select(F.col("date_key").alias("sale_date_key"))
+    monthly = m.monthly_revenue(fs.join(month_keys, "sale_date_key", "left_semi"), star["dim_date"],
+                                star["dim_product"], as_of)
+
+    customers = new_orders.select("customer_key").distinct()
+    clv = m.customer_lifetime_value(fo.join(customers, "customer_key", "left_semi"), star["dim_customer"],
+                                    star["dim_date"], as_of)
+
+    products = new_sales.select("product_key").unionByName(changed_products).distinct()
+    top = m.product_sales_totals(fs.join(products, "product_key", "left_semi"), star["dim_product"], as_of)
+
+    stores = new_orders.select("store_key").unionByName(
+        fo.join(new_sales.select("order_key").distinct(), "order_key", "left_semi").select("store_key")).distinct()
+    store_orders = fo.join(stores, "store_key", "left_semi")
+    store = m.store_performance(store_orders, star["dim_store"],
+                                fs.join(store_orders.select("order_key"), "order_key", "left_semi"), as_of)
+
+    suppliers = new_purchases.select("supplier_key").unionByName(changed_suppliers).distinct()
+    supplier = m.supplier_performance(fp.join(suppliers, "supplier_key", "left_semi"), star["dim_supplier"], as_of)
+
+    margin_products = products.unionByName(new_purchases.select("product_key")).distinct()
+    margin = m.sales_vs_purchases(fs.join(margin_products, "product_key", "left_semi"),
+                                  fp.join(margin_products, "product_key", "left_semi"),
+                                  star["dim_date"], star["dim_product"], as_of)
+
+    return {
+        "mv_daily_sales_summary": _replace_groups(marts_before["mv_daily_sales_summary"], daily, days, ["full_date"]),
+        "mv_monthly_revenue": _replace_groups(marts_before["mv_monthly_revenue"], monthly, months, ["year", "month"]),
+        "mv_customer_lifetime_value": _replace_groups(marts_before["mv_customer_lifetime_value"], clv, customers,
+                                                      ["customer_key"]),
+        "mv_top_products": _replace_groups(marts_before["mv_top_products"], top, products, ["product_key"]),
+        "mv_store_performance": _replace_groups(marts_before["mv_store_performance"], store, stores, ["store_key"]),
+        "mv_supplier_performance": _replace_groups(marts_before["mv_supplier_performance"], supplier, suppliers,
+                                                   ["supplier_key"]),
+        "mv_sales_vs_purchases": _replace_groups(marts_before["mv_sales_vs_purchases"], margin, margin_products,
+                                                 ["product_key"]),
+    }
+
+
 def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame], state: str,
                                   as_of: dt.datetime | str) -> DataFrame:
     """Apply every pending daily batch of the raw tables to the star schema and marts kept under ``state``.
@@ -368,8 +450,13 @@ def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame]
 
         star = {"dim_date": d_date, "dim_customer": d_cust, "dim_product": d_prod, "dim_supplier": d_supp,
                 "dim_store": d_store, "fact_orders": fo, "fact_sales": fs, "fact_purchases": fp}
-        for name, df in build_marts(star, as_of).items():
-            put(name, df)
+        if prev is None:
+            for name, df in build_marts(star, as_of).items():
+                put(name, df)
+        else:
+            for name, df in update_marts(star, prev, fs_new, {t: spark.read.parquet(f"{state}/{t}/version={version:06d}")
+                                                              for t in MART_TABLES}, as_of).items():
+                put(name, df)
         log.record(pending, nxt)
         version = nxt
     latest = {t: spark.read.parquet(f"{state}/{t}/version={version:06d}")
