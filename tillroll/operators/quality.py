@@ -64,6 +64,38 @@ def load_rules(rules: DataFrame) -> list[Rule]:
     return [Rule.from_row(r) for r in rules.collect()]
 
 
+def check_not_null(column: str) -> Column:
+    """Completeness: number of rows whose ``column`` is NULL."""
+    return F.count_if(F.col(column).isNull())
+
+
+def check_range(column: str, lower, inclusive: bool = False) -> Column:
+    """Validity: number of rows under ``lower`` (at it too when ``inclusive``); NULL never fails."""
+    c, bound = F.col(column), F.lit(lower)
+    return F.count_if((c <= bound) if inclusive else (c < bound))
+
+
+def check_not_future(column: str, as_of: dt.datetime | str) -> Column:
+    """Validity: number of rows later than the load time; NULL never fails."""
+    return F.count_if(F.col(column) > as_of_lit(as_of))
+
+
+def check_allowed(column: str, values) -> Column:
+    """Validity: number of non-NULL values outside ``values`` (exact comparison)."""
+    c = F.col(column)
+    return F.count_if(c.isNotNull() & ~c.isin(*values))
+
+
+def check_unique(column: str) -> Column:
+    """Uniqueness: surplus rows, all rows minus the distinct non-NULL values."""
+    return F.count(F.lit(1)) - F.count_distinct(F.col(column))
+
+
+def check_references(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Referential integrity: one row, ``failed``: child rows whose non-NULL value no parent row carries."""
+    return _orphans(child, column, parent, parent_column).withColumnRenamed("__orphans", "failed")
+
+
 def failing(rule: Rule, as_of: dt.datetime | str | None = None) -> Column:
     """Predicate that is true exactly on the rows a row-wise rule counts as failed."""
     c = F.col(rule.column_name)
@@ -81,23 +113,34 @@ def failing(rule: Rule, as_of: dt.datetime | str | None = None) -> Column:
     raise ValueError(f"rule {rule.rule_id}: {rule.rule_kind} is not a row-wise rule")
 
 
+def rule_failures(rule: Rule, as_of: dt.datetime | str | None = None) -> Column:
+    """The aggregate that counts a row-wise or uniqueness rule's failures over one table."""
+    kind = rule.rule_kind
+    if kind == "not_null":
+        return check_not_null(rule.column_name)
+    if kind == "below":
+        return check_range(rule.column_name, rule.bound, bool(rule.bound_inclusive))
+    if kind == "after_as_of":
+        if as_of is None:
+            raise ValueError("after_as_of rules need as_of")
+        return check_not_future(rule.column_name, as_of)
+    if kind == "allowed":
+        return check_allowed(rule.column_name, rule.allowed_values or ())
+    if kind == "unique":
+        return check_unique(rule.column_name)
+    raise ValueError(f"rule {rule.rule_id}: {kind} is not evaluated by one aggregation")
+
+
 def _table_counts(df: DataFrame, table: str, rules: Sequence[Rule], as_of) -> DataFrame:
     """One aggregation over ``df``: total rows plus one failure count per rule, unpivoted to rows."""
     aggs = [F.count(F.lit(1)).alias("__total")]
     for r in rules:
-        if r.rule_kind in ROW_WISE_KINDS:
-            aggs.append(F.count_if(failing(r, as_of)).alias(f"__f{r.rule_id}"))
-        elif r.rule_kind == "unique":
-            aggs.append(F.count_distinct(F.col(r.column_name)).alias(f"__d{r.rule_id}"))
+        if r.rule_kind != "exists_in":
+            aggs.append(rule_failures(r, as_of).alias(f"__f{r.rule_id}"))
     counts = df.agg(*aggs)
     rows = []
     for r in rules:
-        if r.rule_kind in ROW_WISE_KINDS:
-            failed = F.col(f"__f{r.rule_id}")
-        elif r.rule_kind == "unique":
-            failed = F.col("__total") - F.col(f"__d{r.rule_id}")
-        else:
-            failed = F.lit(0).cast("bigint")
+        failed = F.col(f"__f{r.rule_id}") if r.rule_kind != "exists_in" else F.lit(0).cast("bigint")
         rows.append(F.struct(
             F.lit(r.rule_id).alias("rule_id"), F.lit(table).alias("table_name"),
             F.lit(r.column_name).alias("column_name"), F.col("__total").alias("total_records"),
@@ -187,20 +230,21 @@ def quality_audit(tables: Mapping[str, DataFrame], rules: DataFrame, run_id: str
     )
 
 
-def status_summary(log: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Checks per status for one run (or all rows when ``run_id`` is None)."""
+def quality_summary(log: DataFrame, by: Sequence[str], run_id: str | None = None) -> DataFrame:
+    """Checks per ``by`` group (for one run when ``run_id`` is given), sorted by the group columns."""
     if run_id is not None:
         log = log.filter(F.col("run_id") == F.lit(run_id))
-    return log.groupBy("status").agg(F.count(F.lit(1)).alias("check_count"))
+    return log.groupBy(*by).agg(F.count(F.lit(1)).alias("check_count")).orderBy(*by)
+
+
+def status_summary(log: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Checks per status for one run (or all rows when ``run_id`` is None)."""
+    return quality_summary(log, ["status"], run_id)
 
 
 def type_status_summary(log: DataFrame) -> DataFrame:
     """Checks per (check_type, status), sorted by both."""
-    return (
-        log.groupBy("check_type", "status")
-        .agg(F.count(F.lit(1)).alias("check_count"))
-        .orderBy("check_type", "status")
-    )
+    return quality_summary(log, ["check_type", "status"])
 
 
 # Fixed checks that report their counts without grading.
