@@ -45,7 +45,7 @@ def test_incremental_refresh_ends_equal_to_full_refresh(spark, odd_dir):
     raw = read_raw(spark, odd_dir)
     dates = sorted(r[0] for r in raw["shop_orders"].select(incremental.batch_date()).distinct().collect())
     state = f"{shared_dir(spark)}/incr-{uuid.uuid4().hex}"
-    for cut in [dates[len(dates) // 2], dates[-1]]:
+    for cut in [dates[len(dates) // 3], dates[2 * len(dates) // 3], dates[-1]]:
         arrived = {t: (df.filter(incremental.batch_date() <= F.lit(cut)) if t != "dq_rules" else df)
                    for t, df in raw.items()}
         incremental.incremental_warehouse_refresh(spark, arrived, state, AS_OF)
@@ -53,6 +53,7 @@ def test_incremental_refresh_ends_equal_to_full_refresh(spark, odd_dir):
     star = build_star(spark, raw, AS_OF)
     full = {**star, **build_marts(star, AS_OF)}
     assert len(counts) == 15
+    latest = incremental.latest_tables(spark, state)
     for name, df in full.items():
-        got = spark.read.parquet(f"{state}/{name}/version=000002")
-        assert _without_keys(got.select(*df.columns)) == _without_keys(df), name
+        assert latest[name].columns == df.columns, name
+        assert _without_keys(latest[name]) == _without_keys(df), name

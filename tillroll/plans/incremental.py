@@ -39,7 +39,7 @@ from tillroll.operators.cleanse import valid_orders, valid_purchases, valid_sale
 from tillroll.operators.dimensions import OPEN_END, subcategory
 from tillroll.operators.keys import with_surrogate_key
 from tillroll.plans.star import build_marts, row_counts
-from tillroll.sources.schemas import DIM_CUSTOMER, MART_TABLES
+from tillroll.sources.schemas import DIM_CUSTOMER, MART_TABLES, STAR_TABLES
 
 # Batch date of rows without a load time: before every real batch.
 UNDATED_BATCH = dt.date(1900, 1, 1)
@@ -272,11 +272,12 @@ def _accumulate(spark: SparkSession, state: str, table: str, delivered: DataFram
     return spark.read.parquet(path).filter(F.col("batch").isin(applied + pending))
 
 
-def _star_version(spark: SparkSession, log: BatchLog, version: int) -> dict[str, DataFrame] | None:
+def _dim_version(spark: SparkSession, log: BatchLog, version: int) -> dict[str, DataFrame] | None:
+    """Dimensions (with the product price totals) and marts of a recorded version, or None before the first."""
     if not version:
         return None
-    return {t: spark.read.parquet(f"{log.state}/{t}/version={version:06d}") for t in INCREMENTAL_TABLES
-            + ("dim_product_totals",)}
+    names = ("dim_date", "dim_customer", "dim_product", "dim_supplier", "dim_store", "dim_product_totals")
+    return {t: spark.read.parquet(f"{log.state}/{t}/version={version:06d}") for t in names + tuple(MART_TABLES)}
 
 
 def _changed(new: DataFrame, old: DataFrame, key: str, cols: list[str]) -> DataFrame:
@@ -293,11 +294,12 @@ def _changed(new: DataFrame, old: DataFrame, key: str, cols: list[str]) -> DataF
 
 def _replace_groups(old: DataFrame, fresh: DataFrame, affected: DataFrame, keys: list[str]) -> DataFrame:
     """``old`` without the rows of the ``affected`` groups, plus ``fresh`` (the recomputed rows of those groups)."""
-    return old.join(affected, keys, "left_anti").unionByName(fresh.select(*old.columns))
+    return old.join(affected, keys, "left_anti").select(*old.columns).unionByName(fresh.select(*old.columns))
 
 
 def update_marts(star: dict[str, DataFrame], prev: dict[str, DataFrame], new_sales: DataFrame,
-                 marts_before: dict[str, DataFrame], as_of: dt.datetime | str) -> dict[str, DataFrame]:
+                 new_orders: DataFrame, new_purchases: DataFrame, marts_before: dict[str, DataFrame],
+                 as_of: dt.datetime | str) -> dict[str, DataFrame]:
     """Recompute only the mart rows whose groups the new facts or changed dimension rows touch.
 
     A group (a day, a month, a customer, a product, a store, a supplier) is
@@ -308,8 +310,6 @@ def update_marts(star: dict[str, DataFrame], prev: dict[str, DataFrame], new_sal
 
     fs, fo, fp = star["fact_sales"], star["fact_orders"], star["fact_purchases"]
     cal = F.broadcast(star["dim_date"].select("date_key", "full_date", "year", "month"))
-    new_orders = fo.join(prev["fact_orders"].select("order_key"), "order_key", "left_anti")
-    new_purchases = fp.join(prev["fact_purchases"].select("purchase_key"), "purchase_key", "left_anti")
     changed_products = _changed(star["dim_product"], prev["dim_product"], "product_key",
                                 ["product_name", "category", "list_price"])
     changed_suppliers = _changed(star["dim_supplier"], prev["dim_supplier"], "supplier_key", ["supplier_name"])
@@ -360,18 +360,71 @@ def update_marts(star: dict[str, DataFrame], prev: dict[str, DataFrame], new_sal
     }
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_fact(spark: SparkSession, state: str, name: str, with_batch: bool = False) -> DataFrame | None:
+    """A fact kept per batch under ``state``; without ``with_batch`` its columns are exactly the declared ones.
+
+    Reading the batch folders through a glob makes each folder its own root, so
+    no ``batch`` partition column is added.
+    """
+    base = f"{state}/{name}"
+    if not _exists(spark, base):
+        return None
+    return spark.read.parquet(base) if with_batch else spark.read.parquet(base + "/batch=*")
+
+
+def _fact_or_empty(spark: SparkSession, state: str, name: str) -> DataFrame:
+    """A fact with its ``batch`` column, or an empty one with the declared columns when nothing was kept yet."""
+    df = read_fact(spark, state, name, with_batch=True)
+    if df is not None:
+        return df
+    schema = STAR_TABLES[name]
+    return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("date"))
+
+
+def latest_tables(spark: SparkSession, state: str) -> dict[str, DataFrame]:
+    """The star schema and marts as of the last recorded run under ``state``."""
+    _, version = BatchLog(spark, state, "warehouse").applied()
+    if not version:
+        raise ValueError(f"no batches applied under {state}")
+    out = {}
+    for t in INCREMENTAL_TABLES + tuple(MART_TABLES):
+        if t.startswith("fact_"):
+            out[t] = _fact_or_empty(spark, state, t).drop("batch")
+        else:
+            out[t] = spark.read.parquet(f"{state}/{t}/version={version:06d}")
+    return out
+
+
+FACT_COLUMNS = {
+    "fact_orders": ["order_key", "order_id", "customer_key", "customer_id", "store_key", "store_id", "order_date_key",
+                    "order_status", "payment_method", "channel", "total_amount", "item_count", "loaded_at"],
+    "fact_sales": ["sale_key", "sale_id", "order_key", "order_id", "product_key", "product_id", "store_key",
+                   "store_id", "sale_date_key", "quantity", "unit_price", "discount_pct", "net_amount", "loaded_at"],
+    "fact_purchases": ["purchase_key", "purchase_id", "supplier_key", "supplier_id", "product_key", "product_id",
+                       "store_key", "store_id", "purchase_date_key", "quantity", "unit_cost", "total_cost",
+                       "purchase_status", "delivery_days", "loaded_at"],
+}
+
+
 def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame], state: str,
                                   as_of: dt.datetime | str) -> DataFrame:
     """Apply every pending daily batch of the raw tables to the star schema and marts kept under ``state``.
 
     Dimensions merge the new rows into the previous version (existing keys
-    stay). Order and purchase facts are keyed by the arrival key of their raw
-    row, so a fact row keeps its key across runs; a purchase of a product or
-    store not yet known is held back and enters once the dimension has it. The
-    sales fact keeps its earlier pairs and adds the pairs formed by new lines or
-    by new orders (lines that arrived before their order are paired then). The
-    marts are rebuilt from the new star version. Returns the row counts of the
-    fifteen tables of the latest version.
+    stay). Facts are kept per batch: an order or purchase fact row lives in its
+    raw row's batch and is keyed by that row's arrival key; a sales pair lives
+    in the batch that formed it (the later of its line's and its order's). A run
+    rewrites only the batches it touches: the pending ones, the batches of
+    orders that received new lines (their line counts change), and the batches
+    of held purchases whose product or store has just entered the dimensions.
+    Sales pairs are only ever added. Marts are updated for the groups the new
+    facts touch. Returns the row counts of the fifteen tables.
     """
     log = BatchLog(spark, state, "warehouse")
     applied_set, version = log.applied()
@@ -382,85 +435,98 @@ def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame]
     if pending:
         acc = {t: _accumulate(spark, state, t, raw[t], pending, applied) for t in RAW_IDS}
         new = {t: acc[t].filter(F.col("batch").isin(pending)) for t in RAW_IDS}
-        prev = _star_version(spark, log, version)
+        prev = _dim_version(spark, log, version)
         nxt = version + 1
 
-        def path(t: str) -> str:
-            return f"{state}/{t}/version={nxt:06d}"
-
         def put(t: str, df: DataFrame) -> DataFrame:
-            df.write.mode("overwrite").parquet(path(t))
-            return spark.read.parquet(path(t))
+            path = f"{state}/{t}/version={nxt:06d}"
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path)
 
         d_date = put("dim_date", dims.dim_date(spark, as_of))
         d_cust = put("dim_customer", merge_customers(prev["dim_customer"] if prev else None,
                                                      new["shop_orders"], as_of))
-        prev_prod = prev["dim_product_totals"] if prev else None
-        totals = put("dim_product_totals", merge_products(prev_prod, new["order_lines"]))
+        totals = put("dim_product_totals", merge_products(prev["dim_product_totals"] if prev else None,
+                                                          new["order_lines"]))
         d_prod = put("dim_product", totals.drop("__price_sum", "__price_n"))
         d_supp = put("dim_supplier", merge_suppliers(prev["dim_supplier"] if prev else None, new["purchase_orders"]))
         d_store = put("dim_store", merge_stores(prev["dim_store"] if prev else None, new["shop_orders"],
                                                 new["order_lines"]))
-
-        lines_all, orders_all = acc["order_lines"], acc["shop_orders"]
-        counts = lines_all.groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("item_count"))
-        orders_ok = valid_orders(orders_all, as_of).filter(F.col("store_id").isNotNull())
-        fo = put("fact_orders", orders_ok.join(counts, "order_id", "left")
-                 .join(d_cust.select("customer_id", "customer_key"), "customer_id")
-                 .join(d_store.select("store_id", "store_key"), "store_id")
-                 .select(F.col("row_key").alias("order_key"), "order_id", "customer_key", "customer_id", "store_key",
-                         "store_id", date_key("order_date").alias("order_date_key"), "order_status",
-                         "payment_method", "channel", "total_amount",
-                         F.coalesce(F.col("item_count"), F.lit(0)).cast("int").alias("item_count"),
-                         as_of_lit(as_of).alias("loaded_at")))
-
+        new_products = (d_prod.join(prev["dim_product"].select("product_key"), "product_key", "left_anti")
+                        if prev else d_prod).select("product_key", "product_id")
+        new_stores = (d_store.join(prev["dim_store"].select("store_key"), "store_key", "left_anti")
+                      if prev else d_store).select("store_key", "store_id")
+
+        orders_all, lines_all, purchases_all = acc["shop_orders"], acc["order_lines"], acc["purchase_orders"]
+
+        # Order facts: the pending batches and the batches of orders that received new lines.
+        line_ids = new["order_lines"].select("order_id").where(F.col("order_id").isNotNull()).distinct()
+        touched = sorted(set(pending) | {r[0] for r in orders_all.join(line_ids, "order_id", "left_semi")
+                                         .select("batch").distinct().collect()})
+        orders_t = orders_all.filter(F.col("batch").isin(touched))
+        counts = (lines_all.join(orders_t.select("order_id").distinct(), "order_id", "left_semi")
+                  .groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("item_count")))
+        fo_rows = (valid_orders(orders_t, as_of).filter(F.col("store_id").isNotNull())
+                   .join(counts, "order_id", "left")
+                   .join(d_cust.select("customer_id", "customer_key"), "customer_id")
+                   .join(d_store.select("store_id", "store_key"), "store_id")
+                   .withColumn("order_key", F.col("row_key"))
+                   .withColumn("order_date_key", date_key("order_date"))
+                   .withColumn("item_count", F.coalesce(F.col("item_count"), F.lit(0)).cast("int"))
+                   .withColumn("loaded_at", as_of_lit(as_of)))
+        _dynamic_overwrite(fo_rows.select(*FACT_COLUMNS["fact_orders"], "batch"), f"{state}/fact_orders", "batch")
+        fo_b = _fact_or_empty(spark, state, "fact_orders")
+
+        # Sales facts: pairs formed by new lines, or by new orders with lines that arrived earlier.
         def pairs(lines: DataFrame, orders: DataFrame) -> DataFrame:
-            return (valid_sales(lines).select(F.col("row_key").alias("__line"), *[c for c in lines.columns
-                                                                                    if c not in ("row_key",)])
+            return (valid_sales(lines).drop("row_key")
                     .join(orders.select("order_id", "order_key", F.col("batch").alias("__obatch")), "order_id")
                     .join(d_prod.select("product_id", "product_key"), "product_id")
                     .join(d_store.select("store_id", "store_key"), "store_id"))
 
-        fo_batches = fo.join(orders_all.select(F.col("row_key").alias("order_key"), "batch"), "order_key")
-        fresh_pairs = pairs(new["order_lines"], fo_batches).unionByName(
-            pairs(lines_all.filter(~F.col("batch").isin(pending)), fo_batches.filter(F.col("batch").isin(pending))))
-        fresh_pairs = fresh_pairs.select(
-            "sale_id", "order_key", "order_id", "product_key", "product_id", "store_key", "store_id",
-            date_key("sale_date").alias("sale_date_key"), "quantity", "unit_price", "discount_pct", "net_amount",
-            as_of_lit(as_of).alias("loaded_at"),
-            _batch_day(F.greatest(F.col("batch"), F.col("__obatch"))).alias("__day"),
-            F.col("__line"))
-        old_sales = prev["fact_sales"] if prev else None
-        numbered = _number_new(fresh_pairs, old_sales, "sale_key", "sale_id")
-        cols = ["sale_key", "sale_id", "order_key", "order_id", "product_key", "product_id", "store_key", "store_id",
-                "sale_date_key", "quantity", "unit_price", "discount_pct", "net_amount", "loaded_at"]
-        fs_new = numbered.select(*cols)
-        fs = put("fact_sales", old_sales.select(*cols).unionByName(fs_new) if old_sales is not None else fs_new)
-
-        fp = put("fact_purchases", valid_purchases(acc["purchase_orders"])
-                 .join(d_supp.select("supplier_id", "supplier_key"), "supplier_id")
-                 .join(d_prod.select("product_id", "product_key"), "product_id")
-                 .join(d_store.select("store_id", "store_key"), "store_id")
-                 .select(F.col("row_key").alias("purchase_key"), "purchase_id", "supplier_key", "supplier_id",
-                         "product_key", "product_id", "store_key", "store_id",
-                         date_key("purchase_date").alias("purchase_date_key"), "quantity", "unit_cost", "total_cost",
-                         "purchase_status",
-                         F.datediff(F.to_date("actual_delivery"), F.to_date("purchase_date")).cast("int")
-                         .alias("delivery_days"), as_of_lit(as_of).alias("loaded_at")))
-
+        fresh = pairs(new["order_lines"], fo_b).unionByName(
+            pairs(lines_all.filter(~F.col("batch").isin(pending)), fo_b.filter(F.col("batch").isin(pending))))
+        fresh = (fresh.withColumn("batch", F.greatest(F.col("batch"), F.col("__obatch")))
+                 .withColumn("sale_date_key", date_key("sale_date")).withColumn("loaded_at", as_of_lit(as_of))
+                 .withColumn("__day", _batch_day("batch"))
+                 .select(*[c for c in FACT_COLUMNS["fact_sales"] if c != "sale_key"], "batch", "__day"))
+        old_sales = read_fact(spark, state, "fact_sales", with_batch=True)
+        old_sales = old_sales.filter(~F.col("batch").isin(pending)) if old_sales is not None else None
+        _dynamic_overwrite(_number_new(fresh, old_sales, "sale_key", "sale_id")
+                           .select(*FACT_COLUMNS["fact_sales"], "batch"), f"{state}/fact_sales", "batch")
+
+        # Purchase facts: the pending batches and the batches holding purchases of newly known products or stores.
+        held = purchases_all.join(new_products.select("product_id"), "product_id", "left_semi").unionByName(
+            purchases_all.join(new_stores.select("store_id"), "store_id", "left_semi"))
+        touched_p = sorted(set(pending) | {r[0] for r in held.select("batch").distinct().collect()})
+        fp_rows = (valid_purchases(purchases_all.filter(F.col("batch").isin(touched_p)))
+                   .join(d_supp.select("supplier_id", "supplier_key"), "supplier_id")
+                   .join(d_prod.select("product_id", "product_key"), "product_id")
+                   .join(d_store.select("store_id", "store_key"), "store_id")
+                   .withColumn("purchase_key", F.col("row_key"))
+                   .withColumn("purchase_date_key", date_key("purchase_date"))
+                   .withColumn("delivery_days",
+                               F.datediff(F.to_date("actual_delivery"), F.to_date("purchase_date")).cast("int"))
+                   .withColumn("loaded_at", as_of_lit(as_of)))
+        _dynamic_overwrite(fp_rows.select(*FACT_COLUMNS["fact_purchases"], "batch"), f"{state}/fact_purchases",
+                           "batch")
+
+        fs_b = _fact_or_empty(spark, state, "fact_sales")
+        fp_b = _fact_or_empty(spark, state, "fact_purchases")
         star = {"dim_date": d_date, "dim_customer": d_cust, "dim_product": d_prod, "dim_supplier": d_supp,
-                "dim_store": d_store, "fact_orders": fo, "fact_sales": fs, "fact_purchases": fp}
+                "dim_store": d_store, "fact_orders": fo_b.drop("batch"), "fact_sales": fs_b.drop("batch"),
+                "fact_purchases": fp_b.drop("batch")}
         if prev is None:
-            for name, df in build_marts(star, as_of).items():
-                put(name, df)
+            marts_now = build_marts(star, as_of)
         else:
-            for name, df in update_marts(star, prev, fs_new, {t: spark.read.parquet(f"{state}/{t}/version={version:06d}")
-                                                              for t in MART_TABLES}, as_of).items():
-                put(name, df)
+            pend = F.col("batch").isin(pending)
+            new_purchases = (fp_b.filter(pend).drop("batch").unionByName(
+                                 fp_b.drop("batch").join(new_products.select("product_key"), "product_key", "left_semi"))
+                             .unionByName(fp_b.drop("batch").join(new_stores.select("store_key"), "store_key",
+                                                                  "left_semi")))
+            marts_now = update_marts(star, prev, fs_b.filter(pend).drop("batch"), fo_b.filter(pend).drop("batch"),
+                                     new_purchases, {t: prev[t] for t in MART_TABLES}, as_of)
+        for name, df in marts_now.items():
+            put(name, df)
         log.record(pending, nxt)
-        version = nxt
-    latest = {t: spark.read.parquet(f"{state}/{t}/version={version:06d}")
-              for t in INCREMENTAL_TABLES + tuple(MART_TABLES)} if version else {}
-    if not latest:
-        raise ValueError("no batches to apply")
-    return row_counts(latest)
+    return row_counts(latest_tables(spark, state))
