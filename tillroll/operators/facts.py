@@ -1,10 +1,11 @@
 """The three facts of the star schema.
 
-Facts are cleansed raw rows with dimension keys attached by equi-joins. The
-planner picks the join method: small dimensions (stores) become broadcast joins
-at runtime once adaptive execution has measured them, large ones (customers,
-products) stay sort-merge joins whose hot keys adaptive skew handling splits.
-Surrogate keys are assigned last, so they are dense over the final rows.
+Facts are cleansed raw rows with dimension keys attached by equi-joins
+(``operators.joins.lookup``). A dimension whose row count the caller knows to
+be small is broadcast; otherwise adaptive execution decides from measured
+sizes, and large dimensions (customers, products) stay sort-merge joins whose
+hot keys adaptive skew handling splits. Surrogate keys are assigned last, so
+they are dense over the final rows.
 """
 
 from __future__ import annotations

@@ -251,7 +251,13 @@ INCREMENTAL_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_supplier",
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, by: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    """Replace the ``by`` partitions that ``df`` holds, leaving every other partition as it is.
+
+    Range partitioning on (``by``, first column) writes about one file per
+    partition value while still splitting a large one over several tasks.
+    """
+    (df.repartitionByRange(by, df.columns[0]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
 
 
 def _accumulate(spark: SparkSession, state: str, table: str, delivered: DataFrame,
@@ -266,9 +272,7 @@ def _accumulate(spark: SparkSession, state: str, table: str, delivered: DataFram
     new = (delivered.filter(batch_date().isin(pending)).withColumn("batch", batch_date())
            .withColumn("__day", _batch_day("batch")))
     keyed = _number_new(new, prior, "row_key", RAW_IDS[table])
-    # Range partitioning on (batch, row_key) writes about one file per batch day while still
-    # splitting a large day over several tasks.
-    _dynamic_overwrite(keyed.repartitionByRange("batch", "row_key"), path, "batch")
+    _dynamic_overwrite(keyed.select("row_key", *[c for c in keyed.columns if c != "row_key"]), path, "batch")
     return spark.read.parquet(path).filter(F.col("batch").isin(applied + pending))
 
 
