@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tillroll.plans import jobs
@@ -30,3 +32,17 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.orphan_order_ids(spark, sf001))
     scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "order_lines" in ln]
     assert scans and all("ReadSchema: struct<order_id:string,net_amount:decimal(18,2)>" in s for s in scans)
+
+
+KEYED_JOBS = ["customer_dimension", "surrogate_key_assign", "order_facts", "sale_facts", "purchase_facts"]
+
+
+@pytest.mark.parametrize("name", KEYED_JOBS)
+def test_only_bounded_windows_run_on_one_partition(spark, sf001, name):
+    """A window without partition columns may only run over the bucket sizes (at most one row per bucket)."""
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    # A window spec that starts with a sort order has no partition columns.
+    unpartitioned = [ln for ln in plan.splitlines()
+                     if "Window [" in ln and re.search(r"windowspecdefinition\([^,(]* (ASC|DESC)", ln)]
+    assert unpartitioned, "expected the bucket-offset window"
+    assert all("__n" in ln for ln in unpartitioned), unpartitioned
