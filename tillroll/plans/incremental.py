@@ -4,9 +4,11 @@ Raw rows arrive in batches, one per calendar date of ``ingested_at`` (rows
 without a load time form the earliest batch). A merge applies every pending
 batch, oldest first, and records the applied dates in the state folder, so a
 rerun after a stop resumes where the last recorded merge ended and a batch is
-never applied twice. Each merge writes a new version of its tables under the
-state folder and only then records its batches; a stop in between leaves the
-version to be rewritten identically by the rerun.
+never applied twice. Dimensions and marts get a new version per merge; facts
+are kept per batch and a merge replaces only the batches it touches. Batches
+are recorded only after everything is written, and every write is a
+deterministic function of the raw rows and the previous version, so a stop in
+between is repaired by running the merge again.
 
 Several pending batches are merged in one set-based step. Keys of rows first
 seen in that step are numbered by (first batch, hash bucket, natural key), the
