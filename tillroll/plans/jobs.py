@@ -339,24 +339,24 @@ def supplier_delivery_quantiles(spark: SparkSession, raw_root: str) -> DataFrame
 # ---------------------------------------------------------------- loads, generation, refresh
 
 
-def _raw_source(raw_root: str, table: str) -> str:
-    return parquet_source(raw_root, table)
+def _raw_source(spark: SparkSession, raw_root: str, table: str) -> str:
+    return parquet_source(spark, raw_root, table)
 
 
 def shop_orders_load(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
     """Load the delivered order files into the raw orders table (declared schema, no NULL order_id)."""
     path = table_path(_target(spark, target, "raw"), "shop_orders")
-    return loads.load_raw_table(spark, _raw_source(raw_root, "shop_orders"), "shop_orders", path)
+    return loads.load_raw_table(spark, _raw_source(spark, raw_root, "shop_orders"), "shop_orders", path)
 
 
 def order_lines_load(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
     path = table_path(_target(spark, target, "raw"), "order_lines")
-    return loads.load_raw_table(spark, _raw_source(raw_root, "order_lines"), "order_lines", path)
+    return loads.load_raw_table(spark, _raw_source(spark, raw_root, "order_lines"), "order_lines", path)
 
 
 def purchase_orders_load(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
     path = table_path(_target(spark, target, "raw"), "purchase_orders")
-    return loads.load_raw_table(spark, _raw_source(raw_root, "purchase_orders"), "purchase_orders", path)
+    return loads.load_raw_table(spark, _raw_source(spark, raw_root, "purchase_orders"), "purchase_orders", path)
 
 
 def _sizes(spark: SparkSession, raw_root: str) -> dict[str, int]:

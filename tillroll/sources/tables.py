@@ -7,7 +7,7 @@ earlier output instead of appending to it.
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,12 +23,23 @@ def table_path(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
-def parquet_source(root: str, name: str) -> str:
-    """A table may be a folder ``name`` or a single file ``name.parquet``."""
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` qualified by its file system, and that file system."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return fs.makeQualified(jpath), fs
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its scheme names."""
+    jpath, fs = _hadoop_path(spark, path)
+    return fs.exists(jpath)
+
+
+def parquet_source(spark: SparkSession, root: str, name: str) -> str:
+    """The table ``name`` under ``root``: a folder ``name``, else ``name.parquet``."""
     base = table_path(root, name)
-    if "://" not in root and not os.path.exists(base) and os.path.exists(base + ".parquet"):
-        return base + ".parquet"
-    if "://" in root and not name.endswith(".parquet"):
+    if not path_exists(spark, base) and path_exists(spark, base + ".parquet"):
         return base + ".parquet"
     return base
 
@@ -38,7 +49,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(parquet_source(root, name))
+    df = reader.parquet(parquet_source(spark, root, name))
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return df
@@ -66,16 +77,27 @@ def conform(df: DataFrame, schema: StructType, required: tuple[str, ...] = ()) -
     return df.select(*cols)
 
 
+def _paths_read(df: DataFrame) -> list[str]:
+    """The qualified root folders of the file tables that ``df`` scans (a few per table, not every file)."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    out = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and "HadoopFs" in leaf.relation().getClass().getName():
+            roots = leaf.relation().location().rootPaths()
+            out += [_hadoop_path(df.sparkSession, roots.apply(k).toString())[0].toString() for k in range(roots.size())]
+    return out
+
+
 def replace_table(df: DataFrame, path: str, schema: StructType | None = None) -> None:
     """Drop and recreate the table at ``path`` with the rows of ``df``.
 
     Refuses to overwrite a table that ``df`` itself reads, which would destroy
     its own input half way through the job.
     """
-    target = path.rstrip("/")
-    for f in df.inputFiles():
-        src = f.split("://", 1)[-1]
-        if src == target.split("://", 1)[-1] or src.startswith(target.split("://", 1)[-1] + "/"):
+    target = _hadoop_path(df.sparkSession, path)[0].toString().rstrip("/")
+    for src in _paths_read(df):
+        if src.rstrip("/") == target or src.startswith(target + "/"):
             raise ValueError(f"refusing to overwrite {path}: the job reads it")
     if schema is not None:
         df = conform(df, schema)
@@ -110,11 +132,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep intermediate tables and streaming state there, never in a
-    machine-local temporary folder. The setting must be present.
+    machine-local temporary folder. Only a session that runs on one machine
+    (master ``local``) may leave it unset; it then gets a scratch folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.sources.tables import table_path
+from tillroll.sources.tables import path_exists, table_path
 
 # Files taken per micro-batch, so a backlog is worked off in bounded steps.
 MAX_FILES_PER_TRIGGER = 64
@@ -22,6 +20,6 @@ def read_stream(spark: SparkSession, root: str, name: str, schema: StructType,
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     folder = table_path(root, name)
-    if "://" not in root and not os.path.isdir(folder) and os.path.exists(folder + ".parquet"):
+    if not path_exists(spark, folder) and path_exists(spark, folder + ".parquet"):
         return reader.option("basePath", root).parquet(folder + ".parquet*")
     return reader.parquet(folder)
