@@ -178,8 +178,8 @@ class BytePairCodec:
             return SPLIT.findall(piece)
         return [piece[a:b] for _, (a, b) in self.library.pre_tokenize_str(piece)]
 
-    def encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        """The ids of each piece of text."""
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces of text end to end, and the ids per piece."""
         numbers: dict[str, int] = {}
         parts = []
         for piece in pieces:
@@ -199,7 +199,9 @@ class BytePairCodec:
         for i in failing:
             if len(coded[i]) > SHORT_WORD:
                 tokens[i] = self.merge(coded[i])
-        return [np.array([t for n in ns for t in (tokens[n] if n >= 0 else [-1 - n])], np.uint32) for ns in parts]
+        found = [t for ns in parts for n in ns for t in (tokens[n] if n >= 0 else (-1 - n,))]
+        each = [sum(len(tokens[n]) if n >= 0 else 1 for n in ns) for ns in parts]
+        return np.array(found, np.uint32), np.array(each, np.int64)
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
         """The UTF-8 text of each run of ids; bytes that form no character become U+FFFD."""

@@ -49,21 +49,24 @@ def split_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
 class PieceEncoder:
     """Token ids of whole texts, from an encoder of distinct pieces whose results are kept between batches."""
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        """``encode`` gives the ids of all pieces end to end, and the ids per piece."""
         self.encode = encode
         self.kept: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids (uint32) of all texts end to end, and the ids per text."""
         numbers, counts, pieces = split_pieces(texts)
-        coded = [self.kept.get(p) for p in pieces]
+        coded = list(map(self.kept.get, pieces))
         new = [i for i, c in enumerate(coded) if c is None]
-        if len(self.kept) + len(new) > KEPT_PIECES:
-            self.kept.clear()
-        for i, ids in zip(new, self.encode([pieces[i] for i in new])):
-            coded[i] = ids.astype(np.uint32).tobytes()
-            if len(pieces[i]) <= KEPT_LENGTH:
-                self.kept[pieces[i]] = coded[i]
+        if new:
+            ids, each = self.encode([pieces[i] for i in new])
+            raw, end = ids.astype(np.uint32).tobytes(), 0
+            for i, stop in zip(new, (4 * np.cumsum(each)).tolist()):
+                coded[i], end = raw[end:stop], stop
+                # Frequent pieces come early, so once the store is full it stays as it is.
+                if len(self.kept) < KEPT_PIECES and len(pieces[i]) <= KEPT_LENGTH:
+                    self.kept[pieces[i]] = coded[i]
         lengths = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         ids, taken = ragged_take(np.frombuffer(b"".join(coded), np.uint32), lengths, numbers)
         ends = np.concatenate([[0], np.cumsum(taken)])

@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import slices, texts_of
+from tillroll.llm.arrays import ragged_take, slices, texts_of
 from tillroll.llm.bpe import read_tokenizer
 from tillroll.llm.documents import read_documents, stored
 from tillroll.llm.pieces import PieceEncoder
@@ -62,20 +62,17 @@ def worker_encoder(tokenizer_json: str) -> PieceEncoder:
     # In a byte-level vocabulary every letter of a token stands for one byte.
     widths = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())], np.int64)
 
-    def encode(pieces: list[str]) -> list[np.ndarray]:
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Pieces that begin with their space and end in no white space may follow each other in one text.
-        free = [i for i, p in enumerate(pieces) if len(p) > 1 and p[0] == " " and not p[1].isspace() and not p[-1].isspace()]
-        groups = [free[i:i + JOINED] for i in range(0, len(free), JOINED)]
-        joinable = set(free)
-        groups += [[i] for i in range(len(pieces)) if i not in joinable]
-        out: list[np.ndarray] = [np.empty(0, np.uint32)] * len(pieces)
-        coded = tokenizer.encode_batch_fast(["".join([pieces[i] for i in g]) for g in groups], add_special_tokens=False)
-        for group, found in zip(groups, coded):
-            ids = np.array(found.ids, np.uint32)
-            ends = np.cumsum([len(pieces[i].encode()) for i in group[:-1]])
-            for i, part in zip(group, np.split(ids, np.searchsorted(np.cumsum(widths[ids]), ends, "right"))):
-                out[i] = part
-        return out
+        free = [len(p) > 1 and p[0] == " " and not p[1].isspace() and not p[-1].isspace() for p in pieces]
+        order = np.argsort(~np.array(free), kind="stable")
+        ordered, many = [pieces[i] for i in order.tolist()], sum(free)
+        texts = ["".join(ordered[i:min(i + JOINED, many)]) for i in range(0, many, JOINED)] + ordered[many:]
+        coded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.empty(0, np.uint32), *(np.array(c.ids, np.uint32) for c in coded)])
+        ends = np.cumsum([len(p.encode()) for p in ordered])
+        bounds = np.searchsorted(np.cumsum(widths[ids]), ends, "right")
+        return ragged_take(ids, np.diff(bounds, prepend=0), np.argsort(order))
 
     return PieceEncoder(encode)
 
