@@ -1,18 +1,13 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB comparison helper."""
+"""Shared fixtures: one local Spark session and the test tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("shop_orders", "order_lines", "purchase_orders", "dq_rules")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,42 +40,3 @@ def sf001(data_dir) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_dir) -> str:
     return os.path.join(data_dir, "odd")
-
-
-def duck(raw_root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        path = os.path.join(raw_root, t + ".parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return v.normalize() if v == v.to_integral() else v.quantize(decimal.Decimal("0.0001"))
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(x)) for x in row)
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def rows_of_sql(con, sql: str):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
-
-
-def assert_same(df, con, sql: str):
-    got, want = rows_of_spark(df), rows_of_sql(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"\n got  {g}\n want {w}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck
+from table_compare import assert_same, duck
 from tillroll.operators import cleanse, marts, quality, reports, star_sql
 from tillroll.plans import jobs
 

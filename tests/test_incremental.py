@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, rows_of_spark
+from table_compare import assert_same, duck, rows_of_spark
 from tillroll.operators import star_sql
 from tillroll.plans import incremental, jobs
 from tillroll.sources.tables import read_raw, shared_dir

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from table_compare import rows_of_spark
 from tillroll.sources.loads import LoadRejected, load_raw_table
 from tillroll.sources.tables import read_raw, shared_dir
 

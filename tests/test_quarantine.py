@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows_of_spark
+from table_compare import rows_of_spark
 from tillroll.operators import cleanse
 from tillroll.plans import jobs
 from tillroll.plans.star import build_star

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from conftest import rows_of_spark
+from table_compare import rows_of_spark
 from tillroll.plans import jobs
 from tillroll.plans.star import read_marts, read_star
 from tillroll.sources.tables import shared_dir

@@ -13,7 +13,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from table_compare import assert_same, duck
 from tillroll.operators import cleanse, marts, quality, reports, star_sql
 from tillroll.plans import jobs
 from tillroll.sources.tables import read_raw, shared_dir

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, rows_of_spark
+from table_compare import assert_same, duck, rows_of_spark
 from tillroll.operators import marts, quality
 from tillroll.plans import jobs
 from tillroll.sources.tables import read_raw, shared_dir
