@@ -12,10 +12,12 @@ similarity of at least the threshold; groups are the connected components.
 4. Each bucket has a random pivot that its members are compared with: first by the
    packed bits, whose number of equal pairs gives the similarity once chance
    collisions (one in four) are taken off, then exactly on the full sets.
-5. Members whose bucket is not yet one component are then compared with all
-   others of the bucket outside their own component. So a bucket of thousands of
-   near copies costs about one comparison per member, and still no link that
-   would join two components is lost.
+5. Buckets that aren't one component yet are gone through again: members outside the
+   bucket's largest component are compared with eight random members of it, and those
+   that are still outside with all others. This last comparison is part of a join's
+   condition, so only true links become rows. A bucket of thousands of near copies
+   costs a few comparisons for most members, and no link that would join two
+   components is lost.
 """
 
 from __future__ import annotations
@@ -99,8 +101,8 @@ def _equal_minima(a: str, b: str) -> Column:
     return F.lit(MINIMA) - sum(differ[1:], differ[0])
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
+def _full_sets(docs: DataFrame, needed: DataFrame, shingle_words: int) -> DataFrame:
+    """id and the full shingle set of each document in ``needed`` (id)."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -109,14 +111,24 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
                     [part.column("id"), pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()),
                                                                  pa.array(shingles.view(np.int64)))], ["id", "shingles"])
 
-    pairs = stored(pairs.select("a", "b").distinct(), "pairs")
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    full = stored(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(needed, "id", "left_semi")
-                  .mapInArrow(sets, "id long, shingles array<long>"), "shingle-sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(needed.distinct(), "id", "left_semi")
+    return stored(texts.mapInArrow(sets, "id long, shingles array<long>"), "shingle-sets")
+
+
+def _similar(percent: int) -> Column:
+    """Whether the full sets of the rows ``x`` and ``y`` reach the similarity."""
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    both = F.size("x.shingles") + F.size("y.shingles")
-    return (pairs.join(full.alias("x"), F.col("a") == F.col("x.id")).join(full.alias("y"), F.col("b") == F.col("y.id"))
-            .filter(common * (100 + percent) >= both * percent).select("a", "b"))
+    return common * (100 + percent) >= (F.size("x.shingles") + F.size("y.shingles")) * percent
+
+
+def _confirmed(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose packed bits allow the similarity and whose full shingle sets reach it."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = stored(pairs.join(firsts.alias("x"), F.col("a") == F.col("x.doc_id")).join(firsts.alias("y"), F.col("b") == F.col("y.doc_id"))
+                   .filter(_equal_minima("x", "y") >= LEAST_EQUAL).select("a", "b"), "pairs")
+    full = _full_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), shingle_words)
+    return stored(pairs.join(full.alias("x"), F.col("a") == F.col("x.id")).join(full.alias("y"), F.col("b") == F.col("y.id"))
+                  .filter(_similar(percent)).select("a", "b"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -143,39 +155,50 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                                          F.count("*").alias("n"))
               .filter("n > 1").select("key", F.col("least.doc_id").alias("pivot")))
     starred = stored(buckets.join(pivots, "key"), "buckets")
-    pairs = (starred.filter("doc_id <> pivot").select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
-             .distinct().join(firsts.alias("x"), F.col("a") == F.col("x.doc_id"))
-             .join(firsts.alias("y"), F.col("b") == F.col("y.doc_id")).filter(_equal_minima("x", "y") >= LEAST_EQUAL))
-    links = stored(_confirmed(pairs, docs, shingle_words, percent), "links")
+    links = _confirmed(starred.filter("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")),
+                       firsts, docs, shingle_words, percent)
     groups = connected_components(links)
 
-    rest = stored(_across_components(starred, groups, firsts), "pairs")
-    if not rest.isEmpty():
-        more = stored(_confirmed(rest, docs, shingle_words, percent), "links")
-        if not more.isEmpty():
-            groups = connected_components(links.union(more))
+    outside = _open_buckets(starred, groups)
+    if not outside.isEmpty():
+        links = links.union(_confirmed(_with_main_members(outside), firsts, docs, shingle_words, percent))
+        groups = connected_components(links)
+        outside = _open_buckets(starred, groups)
+    if not outside.isEmpty():
+        groups = connected_components(links.union(_across_components(outside, firsts, docs, shingle_words, percent)))
 
     member = (sketch.join(sets, code, "left").join(groups, F.col("first") == F.col("node"), "left")
               .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
     return member.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def _across_components(starred: DataFrame, groups: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Pairs within a bucket but in different components that the packed bits don't rule out.
-
-    The members of a bucket's largest component aren't compared with each other,
-    only with the others in it.
-    """
+def _open_buckets(starred: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that span several components, with their own and the bucket's largest component."""
     placed = starred.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     main = (placed.groupBy("key", "component").agg(F.count("*").alias("n"))
             .groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
             .filter("parts > 1").select("key", F.col("top.component").alias("main")))
-    open_rows = placed.join(main, "key").join(firsts.drop("bands"), "doc_id")
-    open_rows = stored(open_rows, "open-buckets")
-    return (open_rows.filter("component <> main").alias("x").join(open_rows.alias("y"), "key")
-            .filter(F.col("x.component") != F.col("y.component")).filter(_equal_minima("x", "y") >= LEAST_EQUAL)
-            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+    return stored(placed.join(main, "key"), "open-buckets")
+
+
+def _with_main_members(rows: DataFrame) -> DataFrame:
+    """Pair each member outside its bucket's largest component with eight random members inside."""
+    heads = (rows.filter("component = main").groupBy("key")
+             .agg(*[F.min(F.struct(F.xxhash64("doc_id", F.lit(i)), "doc_id")).alias(f"h{i}") for i in range(8)])
+             .select("key", F.array_distinct(F.array(*[F.col(f"h{i}.doc_id") for i in range(8)])).alias("heads")))
+    return (rows.filter("component <> main").join(heads, "key").select(F.col("doc_id").alias("a"), "heads").distinct()
+            .select("a", F.explode("heads").alias("b")))
+
+
+def _across_components(rows: DataFrame, firsts: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """All links (a, b) between members of a bucket in different components."""
+    full = _full_sets(docs, rows.select(F.col("doc_id").alias("id")), shingle_words)
+    known = stored(rows.join(firsts.drop("bands"), "doc_id").join(full.withColumnRenamed("id", "doc_id"), "doc_id"), "open-sets")
+    return stored(known.filter("component <> main").alias("x").join(
+        known.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
+        & (_equal_minima("x", "y") >= LEAST_EQUAL) & _similar(percent))
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:

@@ -31,6 +31,7 @@ from tillroll.sources.tables import new_run_dir, table_path
 SHARDS = 24
 FILE_BYTES = 256 << 20
 FILE = ["shard", "size_class", "part"]
+STORED = "doc_id long, text string, size long, shard int"
 
 
 def least_cost_flow(supply: list[int], demand: list[int], cost: np.ndarray) -> np.ndarray:
@@ -113,7 +114,7 @@ def reshard(spark: SparkSession, path: str, weights: list[float]) -> None:
     There may be more or fewer new shards than old ones. The driver handles one row
     per file.
     """
-    files = spark.read.parquet(table_path(path, "files"))
+    files = spark.read.schema(STORED + ", size_class int, part int").parquet(table_path(path, "files"))
     sizes = [tuple(r) for r in files.groupBy(*FILE).agg(F.sum("size")).collect()]
     total = sum(f[3] for f in sizes)
     bounds = [round(total * x / sum(weights)) for x in np.cumsum([0, *weights])]
@@ -139,9 +140,9 @@ def _rewritten(files: DataFrame, plan: DataFrame, wanted: bool) -> DataFrame:
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """The documents under ``path`` with their present ``shard`` and the file group (``held_in``) they lie in."""
-    files = spark.read.parquet(table_path(path, "files"))
+    files = spark.read.schema(STORED + ", size_class int, part int").parquet(table_path(path, "files"))
     kept = _rewritten(files, spark.read.parquet(table_path(path, "rewritten")), False)
-    moved = spark.read.schema("doc_id long, text string, size long, shard int").parquet(table_path(path, "moved"))
+    moved = spark.read.schema(STORED).parquet(table_path(path, "moved"))
     # Moved documents of a shard are numbered in groups as well, so no task numbers all of them.
     group = F.concat_ws("/", F.lit("moved"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(64)))
     return (kept.select("doc_id", "text", "size", "shard", F.concat_ws("/", "size_class", "part").alias("held_in"))

@@ -142,8 +142,10 @@ def mask_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").alias("path"), "text")
     found = scan_versions(rows, ledger_path or new_run_dir(docs.sparkSession, "secret-ledger"))
-    spans = found.filter(F.size("found") > 0).select(F.col("blob").alias("found_blob"), "found").dropDuplicates(["found_blob"])
-    joined = docs.join(spans, F.sha2("text", 256) == F.col("found_blob"), "left")
+    spans = found.filter(F.size("found") > 0).select("blob", "found").dropDuplicates(["blob"])
+    # The row travels as one struct, so none of its columns can clash with those used here.
+    joined = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"].alias("text"),
+                         F.sha2(docs["text"], 256).alias("blob")).join(spans, "blob", "left")
     # Walk through the spans by start; ``at`` is the first character not yet copied.
     start = F.struct(F.lit(1).alias("at"), F.array().cast("array<string>").alias("out"))
     walked = F.aggregate("found", start, lambda acc, s: F.struct(
@@ -151,9 +153,8 @@ def mask_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
         F.when(s["start"] + 1 >= acc["at"], F.concat(acc["out"], F.array(
             F.substring(F.col("text"), acc["at"], s["start"] + 1 - acc["at"]), F.lit(MASK)))).otherwise(acc["out"]).alias("out")),
         lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(F.col("text"), acc["at"], F.length("text"))))
-    text = F.when(F.col("found").isNull(), F.col("text")).otherwise(walked)
-    masked = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.col("found").isNull(), F.col("n_chars"))
-                                   .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+    joined = joined.withColumn("masked", F.when(F.col("found").isNotNull(), walked))
+    new = {"text": F.col("masked"), "n_chars": F.length("masked")}
+    return joined.select(*[
+        (F.when(F.col("masked").isNull(), F.col("row")[c]).otherwise(new[c].cast(docs.schema[c].dataType)) if c in new
+         else F.col("row")[c]).alias(c) for c in docs.columns])
