@@ -12,10 +12,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import sqltext as q
-from tillroll.functions.columns import line_net_amount, purchase_total_cost
+from tillroll.functions.columns import as_of_lit, line_net_amount, purchase_total_cost, round_ratio
 from tillroll.operators.star_sql import star_query
 
 
+def supplier_delivery_lateness(purchases: DataFrame) -> DataFrame:
+    """Deliveries after their expected date per supplier, from valid purchases.
+
+    Compares calendar dates of DELIVERED purchases with both dates known. The mean
+    is over late deliveries only, so early ones don't offset them.
+    """
+    delivered = purchases.filter("purchase_status = 'DELIVERED' AND expected_delivery IS NOT NULL AND actual_delivery IS NOT NULL")
+    days = F.datediff(F.to_date("actual_delivery"), F.to_date("expected_delivery"))
+    totals = delivered.withColumn("days", F.greatest(days, F.lit(0))).groupBy("supplier_id").agg(
+        F.count("*").alias("delivered_count"), F.count_if(F.col("days") > 0).alias("late_count"), F.sum("days").alias("days"))
+    return totals.select("supplier_id", "delivered_count", "late_count",
+                         round_ratio("days", "late_count", 2, precision=10).alias("avg_days_late"))
+
+
+def margin_by_category_month(margins: DataFrame) -> DataFrame:
+    """The margin mart added up by month and product category; the percentage comes from the sums."""
+    totals = margins.groupBy("year", "month", "category").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("total_sold", "total_purchased")],
+        *[F.sum(c).cast("decimal(18,2)").alias(c) for c in ("revenue", "cost", "gross_margin")])
+    percent = round_ratio(F.col("gross_margin") * 100, "revenue", 2, num_scale=2, den_scale=2)
+    return totals.withColumn("margin_pct", F.when(F.col("revenue") > 0, percent).otherwise(F.lit(0).cast("decimal(18,2)")))
+
+
+def customer_cohort_retention(orders: DataFrame, as_of, calendar_days: int = 730) -> DataFrame:
+    """Customers by the month of their first order, and how many of them ordered again in each later month.
+
+    ``orders`` are the valid orders with a store; only dates within the calendar,
+    the ``calendar_days`` days ending on the load date, count.
+    """
+    day, last = F.to_date("order_date"), F.to_date(as_of_lit(as_of))
+    months = (orders.filter((day <= last) & (day > F.date_sub(last, calendar_days)))
+              .select("customer_id", F.trunc(day, "month").alias("month")).distinct())
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = (months.join(first, "customer_id").groupBy("cohort_month", "month").agg(F.count("*").alias("active_customers")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return (active.withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+            .withColumn("cohort_size", size)
+            .select("cohort_month", "months_since", "cohort_size", "active_customers",
+                    round_ratio(F.col("active_customers") * 100, "cohort_size", 2, precision=5).alias("retention_pct")))
+
+
 def duplicate_orders_report(orders: DataFrame) -> DataFrame:
     """Order ids delivered on two or more rows, with row count, distinct versions and load-time span.
 

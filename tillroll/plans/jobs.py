@@ -282,6 +282,18 @@ def ltv_tier_counts(spark: SparkSession, raw_root: str) -> DataFrame:
         marts.customer_lifetime_value(s["fact_orders"], s["dim_customer"], s["dim_date"], as_of))
 
 
+def supplier_delivery_lateness(spark: SparkSession, raw_root: str) -> DataFrame:
+    return reports.supplier_delivery_lateness(valid_purchases(spark, raw_root))
+
+
+def margin_by_category_month(spark: SparkSession, raw_root: str) -> DataFrame:
+    return reports.margin_by_category_month(sales_vs_purchases(spark, raw_root))
+
+
+def customer_cohort_retention(spark: SparkSession, raw_root: str) -> DataFrame:
+    return reports.customer_cohort_retention(valid_orders(spark, raw_root).filter("store_id IS NOT NULL"), run_as_of(spark))
+
+
 def revenue_reconciliation(spark: SparkSession, raw_root: str) -> DataFrame:
     _, s, as_of = _star(spark, raw_root)
     return reports.revenue_reconciliation(
