@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
 
 from table_compare import assert_same, duck, rows_of_spark
 from tillroll.operators import star_sql
+from tillroll.operators.dimensions import dim_customer
 from tillroll.plans import incremental, jobs
+from tillroll.plans.star import build_marts, build_star
 from tillroll.sources.tables import read_raw, shared_dir
 
 AS_OF = jobs.DEFAULT_AS_OF
@@ -40,8 +43,6 @@ def _without_keys(df):
 
 
 def test_incremental_refresh_ends_equal_to_full_refresh(spark, odd_dir):
-    from tillroll.plans.star import build_marts, build_star
-
     raw = read_raw(spark, odd_dir)
     dates = sorted(r[0] for r in raw["shop_orders"].select(incremental.batch_date()).distinct().collect())
     state = f"{shared_dir(spark)}/incr-{uuid.uuid4().hex}"
@@ -50,10 +51,37 @@ def test_incremental_refresh_ends_equal_to_full_refresh(spark, odd_dir):
                    for t, df in raw.items()}
         incremental.incremental_warehouse_refresh(spark, arrived, state, AS_OF)
     counts = rows_of_spark(incremental.incremental_warehouse_refresh(spark, raw, state, AS_OF))
-    star = build_star(spark, raw, AS_OF)
-    full = {**star, **build_marts(star, AS_OF)}
     assert len(counts) == 15
+    _assert_equals_full_refresh(spark, raw, state)
+
+
+def _assert_equals_full_refresh(spark, raw, state):
+    star = build_star(spark, raw, AS_OF)
     latest = incremental.latest_tables(spark, state)
-    for name, df in full.items():
+    for name, df in {**star, **build_marts(star, AS_OF)}.items():
         assert latest[name].columns == df.columns, name
         assert _without_keys(latest[name]) == _without_keys(df), name
+
+
+def test_late_rows_and_a_later_load_time_end_equal_to_full_refresh(spark, odd_dir):
+    raw = read_raw(spark, odd_dir)
+    state = f"{shared_dir(spark)}/late-{uuid.uuid4().hex}"
+    # Every load date arrives in parts, and purchases a run late.
+    some = {"shop_orders": raw["shop_orders"].filter(F.crc32("order_id") % 3 == 0),
+            "order_lines": raw["order_lines"].filter(F.crc32("sale_id") % 2 == 0),
+            "purchase_orders": raw["purchase_orders"].filter("false")}
+    incremental.incremental_warehouse_refresh(spark, some, state, AS_OF - dt.timedelta(days=60))
+    more = {**some, "purchase_orders": raw["purchase_orders"]}
+    incremental.incremental_warehouse_refresh(spark, more, state, AS_OF)
+    incremental.incremental_warehouse_refresh(spark, raw, state, AS_OF)
+    _assert_equals_full_refresh(spark, raw, state)
+
+
+def test_customer_merge_takes_late_orders_and_a_later_load_time(spark, odd_dir):
+    orders = read_raw(spark, odd_dir)["shop_orders"]
+    state = f"{shared_dir(spark)}/merge-{uuid.uuid4().hex}"
+    half = orders.filter(F.crc32("order_id") % 2 == 0)
+    incremental.customer_dimension_merge(spark, half, state, AS_OF - dt.timedelta(days=60))
+    incremental.customer_dimension_merge(spark, half, state, AS_OF)
+    merged = incremental.customer_dimension_merge(spark, orders, state, AS_OF)
+    assert _without_keys(merged) == _without_keys(dim_customer(orders, AS_OF))

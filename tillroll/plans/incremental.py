@@ -1,19 +1,16 @@
-"""Incremental merges of daily batches into the warehouse.
-
-Raw rows arrive in batches, one per calendar date of ``ingested_at`` (rows
-without a load time form the earliest batch). A merge applies every pending
-batch, oldest first, and records the applied dates in the state folder, so a
-rerun after a stop resumes where the last recorded merge ended and a batch is
-never applied twice. Dimensions and marts get a new version per merge; facts
-are kept per batch and a merge replaces only the batches it touches. Batches
-are recorded only after everything is written, and every write is a
-deterministic function of the raw rows and the previous version, so a stop in
-between is repaired by running the merge again.
-
-Several pending batches are merged in one set-based step. Keys of rows first
-seen in that step are numbered by (first batch, hash bucket, natural key), the
-same numbers that merging the batches one at a time gives, so the result does
-not depend on how many batches one run applies.
+"""Incremental merges of newly loaded raw rows into the warehouse.
+
+Raw tables grow between runs, and rows may arrive late, for any load date. A run
+compares each table's rows per load date (number and checksum) with what the runs
+before it saw, looks only at dates that changed, and applies the rows it has not
+kept yet. Tables are tracked separately, so one that is delivered late loses
+nothing. When the load time (``as_of``) moves on, orders that were dated in the
+future are tested again and every stamp is renewed.
+
+Dimensions and marts get a new version per run; facts are kept in one folder per
+run. A run is recorded after everything is written, and every write is a
+deterministic function of the raw rows and the previous version, so a run that
+stopped half way is repaired by running it again.
 """
 
 from __future__ import annotations
@@ -22,6 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillroll.functions.columns import (
     CITIES,
@@ -30,6 +28,7 @@ from tillroll.functions.columns import (
     STORE_REGIONS,
     STORE_TYPES,
     SUPPLIER_COUNTRIES,
+    as_datetime,
     as_of_lit,
     date_key,
     mean_money,
@@ -42,10 +41,11 @@ from tillroll.operators.dimensions import OPEN_END, subcategory
 from tillroll.operators.keys import with_surrogate_key
 from tillroll.plans.star import build_marts, row_counts
 from tillroll.sources.schemas import DIM_CUSTOMER, MART_TABLES, STAR_TABLES
+from tillroll.sources.tables import path_exists
 
 # Batch date of rows without a load time: before every real batch.
 UNDATED_BATCH = dt.date(1900, 1, 1)
-# Hash buckets per batch day when numbering new keys.
+# Hash buckets per load date when numbering new customers.
 MERGE_BUCKETS = 1024
 
 
@@ -77,7 +77,7 @@ def merge_customers(existing: DataFrame | None, orders: DataFrame, as_of: dt.dat
     known = existing.join(seen.select("customer_id", "__first_date"), "customer_id", "left").select(
         "customer_key", "customer_id", "customer_name", "city", "country", "customer_segment",
         F.least(F.col("first_order_date"), F.col("__first_date")).alias("first_order_date"),
-        "valid_from", "valid_to", "is_current",
+        as_of_lit(as_of).alias("valid_from"), "valid_to", "is_current",
     )
     top = existing.agg(F.coalesce(F.max("customer_key"), F.lit(0)).cast("bigint").alias("__top"))
     fresh = seen.join(existing.select("customer_id"), "customer_id", "left_anti").select(
@@ -99,59 +99,57 @@ def merge_customers(existing: DataFrame | None, orders: DataFrame, as_of: dt.dat
     return known.unionByName(numbered.select(*known.columns))
 
 
-class BatchLog:
-    """Versions of a merged table and the batch dates each version applied, under ``state``."""
+class RunLog:
+    """The finished runs of a merge under ``state``, and the rows they saw per raw table and load date."""
+
+    SCHEMA = "version int, as_of timestamp_ntz, source string, day date, n_rows long, checksum long"
 
     def __init__(self, spark: SparkSession, state: str, table: str):
         self.spark, self.state, self.table = spark, state.rstrip("/"), table
-
-    @property
-    def _log(self) -> str:
-        return f"{self.state}/{self.table}_batches"
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def applied(self) -> tuple[set[dt.date], int]:
-        """Applied batch dates and the latest recorded version (0 when none)."""
-        if not self._exists(self._log):
-            return set(), 0
-        rows = self.spark.read.parquet(self._log).collect()
-        return {r["batch_date"] for r in rows}, max((r["version"] for r in rows), default=0)
+        self.path = f"{self.state}/{table}_runs"
+        rows = spark.read.schema(self.SCHEMA).parquet(self.path).collect() if path_exists(spark, self.path) else []
+        rows.sort(key=lambda r: r["version"])
+        self.version, self.as_of = (rows[-1]["version"], rows[-1]["as_of"]) if rows else (0, None)
+        self.seen = {(r["source"], r["day"]): (r["n_rows"], r["checksum"]) for r in rows}
+        self.found: list[tuple] = []
+
+    def changed_days(self, source: str, delivered: DataFrame) -> list[dt.date]:
+        """Load dates whose rows differ from what earlier runs saw (the driver gets one row per date)."""
+        code = F.xxhash64(*delivered.columns).bitwiseAND(F.lit(0xFFFFFFFF))
+        marks = delivered.groupBy(batch_date().alias("day")).agg(F.count(F.lit(1)), F.sum(code)).collect()
+        changed = [(source, *m) for m in marks if self.seen.get((source, m[0])) != (m[1], m[2])]
+        self.found += changed
+        return sorted(c[1] for c in changed)
 
     def version_path(self, version: int) -> str:
         return f"{self.state}/{self.table}/version={version:06d}"
 
-    def current(self) -> DataFrame | None:
-        _, version = self.applied()
-        return self.spark.read.parquet(self.version_path(version)) if version else None
-
-    def record(self, dates: list[dt.date], version: int) -> None:
-        rows = [(d, version) for d in dates]
-        self.spark.createDataFrame(rows, "batch_date date, version int").write.mode("append").parquet(self._log)
-
-
-def pending_batches(orders: DataFrame, applied: set[dt.date]) -> list[dt.date]:
-    """Batch dates present in ``orders`` and not yet applied, oldest first (one row per date)."""
-    dates = [r[0] for r in orders.select(batch_date().alias("d")).distinct().collect()]
-    return sorted(d for d in dates if d not in applied)
+    def record(self, as_of: dt.datetime | str) -> None:
+        """Note the run as finished, with the dates it found changed."""
+        rows = [(self.version + 1, as_datetime(as_of), *f) for f in [(None, None, None, None), *self.found]]
+        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 def customer_dimension_merge(spark: SparkSession, orders: DataFrame, state: str,
                              as_of: dt.datetime | str) -> DataFrame:
-    """Merge every pending batch of ``orders`` into the customer dimension kept under ``state``."""
-    log = BatchLog(spark, state, "dim_customer")
-    applied, version = log.applied()
-    pending = pending_batches(orders, applied)
-    if pending:
-        batch = orders.filter(batch_date().isin(pending))
-        merged = merge_customers(log.current(), batch, as_of)
-        merged.select(*DIM_CUSTOMER.fieldNames()).write.mode("overwrite").parquet(log.version_path(version + 1))
-        log.record(pending, version + 1)
-    current = log.current()
-    return current.select(*DIM_CUSTOMER.fieldNames()) if current is not None else spark.createDataFrame([], DIM_CUSTOMER)
+    """Merge the orders that are new since the last run into the customer dimension kept under ``state``.
+
+    Merging an order again changes nothing, so all orders of a changed load date are merged.
+    """
+    log = RunLog(spark, state, "dim_customer")
+    days = log.changed_days("shop_orders", orders)
+    pending = batch_date().isin(days)
+    moved = log.version > 0 and log.as_of != as_datetime(as_of)
+    if moved:
+        pending = pending | (F.col("order_date") > ntz_lit(log.as_of))
+    current = spark.read.parquet(log.version_path(log.version)) if log.version else None
+    if days or moved or current is None:
+        merged = merge_customers(current, orders.filter(pending), as_of)
+        path = log.version_path(log.version + 1)
+        merged.select(*DIM_CUSTOMER.fieldNames()).write.mode("overwrite").parquet(path)
+        log.record(as_of)
+        current = spark.read.parquet(path)
+    return current.select(*DIM_CUSTOMER.fieldNames())
 
 
 # ---------------------------------------------------------------- whole warehouse
@@ -165,14 +163,13 @@ def _top(df: DataFrame | None, key: str) -> DataFrame:
                        .withColumn("__one", F.lit(1)))
 
 
-def _number_new(fresh: DataFrame, existing: DataFrame | None, key: str, natural_key: str,
-                day_col: str = "__day") -> DataFrame:
-    """Key ``fresh`` rows after the largest key of ``existing``, ordered by batch day, bucket and id."""
+def _number_new(fresh: DataFrame, existing: DataFrame | None, key: str, natural_key: str) -> DataFrame:
+    """Key ``fresh`` rows after the largest key of ``existing``, ordered by bucket and id."""
     spark = fresh.sparkSession
     if existing is None:
         existing = spark.createDataFrame([], f"{key} bigint")
     with_top = fresh.withColumn("__one", F.lit(1)).join(_top(existing, key), "__one").drop("__one")
-    return with_surrogate_key(with_top, key, natural_key, buckets=MERGE_BUCKETS, leading=day_col, offset="__top")
+    return with_surrogate_key(with_top, key, natural_key, offset="__top")
 
 
 def merge_products(existing: DataFrame | None, lines: DataFrame) -> DataFrame:
@@ -183,8 +180,7 @@ def merge_products(existing: DataFrame | None, lines: DataFrame) -> DataFrame:
     """
     new = (lines.filter(F.col("quantity") > 0).groupBy("product_id").agg(
         F.max("product_name").alias("n_name"), F.max("category").alias("n_cat"),
-        F.sum("unit_price").alias("n_sum"), F.count("unit_price").alias("n_cnt"),
-        F.min(batch_date()).alias("__first_batch")))
+        F.sum("unit_price").alias("n_sum"), F.count("unit_price").alias("n_cnt")))
     if existing is None:
         existing = new.sparkSession.createDataFrame(
             [], "product_key bigint, product_id string, product_name string, category string, "
@@ -200,9 +196,8 @@ def merge_products(existing: DataFrame | None, lines: DataFrame) -> DataFrame:
         (F.coalesce(F.col("__price_sum"), F.lit(0)) + F.coalesce(F.col("n_sum"), F.lit(0))).cast("decimal(28,2)")
         .alias("__price_sum"),
         (F.coalesce(F.col("__price_n"), F.lit(0)) + F.coalesce(F.col("n_cnt"), F.lit(0))).alias("__price_n"),
-        _batch_day("__first_batch").alias("__day"),
     )
-    known = merged.filter(F.col("product_key").isNotNull()).drop("__day")
+    known = merged.filter(F.col("product_key").isNotNull())
     fresh = _number_new(merged.filter(F.col("product_key").isNull()).drop("product_key"), existing,
                         "product_key", "product_id")
     out = known.unionByName(fresh.select(*known.columns))
@@ -216,14 +211,13 @@ def merge_products(existing: DataFrame | None, lines: DataFrame) -> DataFrame:
 
 def merge_suppliers(existing: DataFrame | None, purchases: DataFrame) -> DataFrame:
     new = (purchases.filter(F.col("supplier_id").isNotNull()).groupBy("supplier_id")
-           .agg(F.max("supplier_name").alias("n_name"), F.min(batch_date()).alias("__first_batch")))
+           .agg(F.max("supplier_name").alias("n_name")))
     if existing is None:
         existing = new.sparkSession.createDataFrame([], "supplier_key bigint, supplier_id string, supplier_name string")
     old = existing.select("supplier_key", "supplier_id", "supplier_name")
     merged = old.join(new, "supplier_id", "full").select(
-        "supplier_key", "supplier_id", F.greatest("supplier_name", "n_name").alias("supplier_name"),
-        _batch_day("__first_batch").alias("__day"))
-    known = merged.filter(F.col("supplier_key").isNotNull()).drop("__day")
+        "supplier_key", "supplier_id", F.greatest("supplier_name", "n_name").alias("supplier_name"))
+    known = merged.filter(F.col("supplier_key").isNotNull())
     fresh = _number_new(merged.filter(F.col("supplier_key").isNull()).drop("supplier_key"), existing,
                         "supplier_key", "supplier_id")
     out = known.unionByName(fresh.select(*known.columns))
@@ -233,13 +227,10 @@ def merge_suppliers(existing: DataFrame | None, purchases: DataFrame) -> DataFra
 
 
 def merge_stores(existing: DataFrame | None, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    ids = (orders.select("store_id", batch_date().alias("b")).unionByName(lines.select("store_id", batch_date().alias("b")))
-           .filter(F.col("store_id").isNotNull()).groupBy("store_id").agg(F.min("b").alias("__first_batch")))
+    ids = orders.select("store_id").unionByName(lines.select("store_id")).filter(F.col("store_id").isNotNull()).distinct()
     if existing is None:
         existing = ids.sparkSession.createDataFrame([], "store_key bigint, store_id string")
-    fresh = _number_new(ids.join(existing.select("store_id"), "store_id", "left_anti")
-                        .select("store_id", _batch_day("__first_batch").alias("__day")),
-                        existing, "store_key", "store_id")
+    fresh = _number_new(ids.join(existing.select("store_id"), "store_id", "left_anti"), existing, "store_key", "store_id")
     out = existing.select("store_key", "store_id").unionByName(fresh.select("store_key", "store_id"))
     return out.select(
         "store_key", "store_id", F.concat(F.lit("Store "), F.col("store_id")).alias("store_name"),
@@ -252,33 +243,34 @@ INCREMENTAL_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_supplier",
                       "fact_orders", "fact_sales", "fact_purchases")
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, by: str) -> None:
-    """Replace the ``by`` partitions that ``df`` holds, leaving every other partition as it is.
+def _replace_batches(df: DataFrame, path: str, everything: bool) -> None:
+    """Replace the batches that ``df`` holds, or the whole table.
 
-    Range partitioning on (``by``, first column) writes about one file per
-    partition value while still splitting a large one over several tasks.
+    Range partitioning on (batch, first column) writes few files per batch while
+    still splitting a large one over several tasks.
     """
-    (df.repartitionByRange(by, df.columns[0]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
+    (df.repartitionByRange("batch", df.columns[0]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if everything else "dynamic").partitionBy("batch").parquet(path))
 
 
-def _accumulate(spark: SparkSession, state: str, table: str, delivered: DataFrame,
-                pending: list[dt.date], applied: list[dt.date]) -> DataFrame:
-    """Store the pending batches of a raw table with an arrival key ``row_key``; return all applied rows.
+def _accumulate(spark: SparkSession, state: str, table: str, delivered: DataFrame, days: list[dt.date],
+                run: int) -> DataFrame:
+    """Keep the rows of the changed ``days`` that no run has kept yet as batch ``run``; return all rows kept.
 
-    Arrival keys continue after the largest key of the batches already applied,
-    so rewriting a pending batch after a stop gives it the same keys again.
+    Copies count: a row delivered twice is kept twice. Arrival keys (``row_key``)
+    continue after the largest of the earlier batches, so a run repeated after a
+    stop gives the same keys again.
     """
     path = f"{state}/raw/{table}"
-    prior = spark.read.parquet(path).filter(F.col("batch").isin(applied)) if applied else None
-    new = (delivered.filter(batch_date().isin(pending)).withColumn("batch", batch_date())
-           .withColumn("__day", _batch_day("batch")))
-    keyed = _number_new(new, prior, "row_key", RAW_IDS[table])
-    _dynamic_overwrite(keyed.select("row_key", *[c for c in keyed.columns if c != "row_key"]), path, "batch")
-    return spark.read.parquet(path).filter(F.col("batch").isin(applied + pending))
+    prior = spark.read.parquet(path).filter(F.col("batch") < run) if run > 1 else None
+    new = delivered.filter(batch_date().isin(days))
+    if prior is not None:
+        new = new.exceptAll(prior.filter(batch_date().isin(days)).select(*delivered.columns))
+    _number_new(new, prior, "row_key", RAW_IDS[table]).write.mode("overwrite").parquet(f"{path}/batch={run}")
+    return spark.read.parquet(path).filter(F.col("batch") <= run)
 
 
-def _dim_version(spark: SparkSession, log: BatchLog, version: int) -> dict[str, DataFrame] | None:
+def _dim_version(spark: SparkSession, log: RunLog, version: int) -> dict[str, DataFrame] | None:
     """Dimensions (with the product price totals) and marts of a recorded version, or None before the first."""
     if not version:
         return None
@@ -317,7 +309,7 @@ def update_marts(star: dict[str, DataFrame], prev: dict[str, DataFrame], new_sal
     fs, fo, fp = star["fact_sales"], star["fact_orders"], star["fact_purchases"]
     cal = F.broadcast(star["dim_date"].select("date_key", "full_date", "year", "month"))
     changed_products = _changed(star["dim_product"], prev["dim_product"], "product_key",
-                                ["product_name", "category", "list_price"])
+                                ["product_name", "category"])
     changed_suppliers = _changed(star["dim_supplier"], prev["dim_supplier"], "supplier_key", ["supplier_name"])
 
     days = new_sales.join(cal, F.col("sale_date_key") == F.col("date_key")).select("full_date").distinct()
@@ -366,45 +358,19 @@ def update_marts(star: dict[str, DataFrame], prev: dict[str, DataFrame], new_sal
     }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def read_fact(spark: SparkSession, state: str, name: str, with_batch: bool = False) -> DataFrame | None:
-    """A fact kept per batch under ``state``; without ``with_batch`` its columns are exactly the declared ones.
-
-    Reading the batch folders through a glob makes each folder its own root, so
-    no ``batch`` partition column is added.
-    """
-    base = f"{state}/{name}"
-    if not _exists(spark, base):
-        return None
-    return spark.read.parquet(base) if with_batch else spark.read.parquet(base + "/batch=*")
-
-
-def _fact_or_empty(spark: SparkSession, state: str, name: str) -> DataFrame:
-    """A fact with its ``batch`` column, or an empty one with the declared columns when nothing was kept yet."""
-    df = read_fact(spark, state, name, with_batch=True)
-    if df is not None:
-        return df
-    schema = STAR_TABLES[name]
-    return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("date"))
+def read_fact(spark: SparkSession, state: str, name: str) -> DataFrame:
+    """A fact kept under ``state``, with the ``batch`` (run) that each row belongs to."""
+    schema = StructType([*STAR_TABLES[name].fields, StructField("batch", IntegerType())])
+    return spark.read.schema(schema).parquet(f"{state}/{name}")
 
 
 def latest_tables(spark: SparkSession, state: str) -> dict[str, DataFrame]:
     """The star schema and marts as of the last recorded run under ``state``."""
-    _, version = BatchLog(spark, state, "warehouse").applied()
+    version = RunLog(spark, state, "warehouse").version
     if not version:
-        raise ValueError(f"no batches applied under {state}")
-    out = {}
-    for t in INCREMENTAL_TABLES + tuple(MART_TABLES):
-        if t.startswith("fact_"):
-            out[t] = _fact_or_empty(spark, state, t).drop("batch")
-        else:
-            out[t] = spark.read.parquet(f"{state}/{t}/version={version:06d}")
-    return out
+        raise ValueError(f"no run finished under {state}")
+    return {t: read_fact(spark, state, t).drop("batch") if t.startswith("fact_")
+            else spark.read.parquet(f"{state}/{t}/version={version:06d}") for t in INCREMENTAL_TABLES + tuple(MART_TABLES)}
 
 
 FACT_COLUMNS = {
@@ -420,38 +386,36 @@ FACT_COLUMNS = {
 
 def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame], state: str,
                                   as_of: dt.datetime | str) -> DataFrame:
-    """Apply every pending daily batch of the raw tables to the star schema and marts kept under ``state``.
+    """Apply the raw rows that are new since the last run to the star schema and marts kept under ``state``.
 
     Dimensions merge the new rows into the previous version (existing keys
-    stay). Facts are kept per batch: an order or purchase fact row lives in its
-    raw row's batch and is keyed by that row's arrival key; a sales pair lives
-    in the batch that formed it (the later of its line's and its order's). A run
-    rewrites only the batches it touches: the pending ones, the batches of
-    orders that received new lines (their line counts change), and the batches
-    of held purchases whose product or store has just entered the dimensions.
-    Sales pairs are only ever added. Marts are updated for the groups the new
-    facts touch. Returns the row counts of the fifteen tables.
+    stay). Facts are kept per run: an order or purchase fact row lives in its raw
+    row's batch and is keyed by that row's arrival key; a sales pair lives in the
+    batch that formed it (the later of its line's and its order's). A run rewrites
+    only the batches it touches: its own, those of orders that received new lines
+    (their line counts change), and those of held purchases whose product or store
+    has just entered the dimensions. Marts are updated for the groups the new facts
+    touch. The first run, and any run with another ``as_of`` than the one before,
+    builds facts and marts from all rows kept, as every stamp changes. Returns the
+    row counts of the fifteen tables.
     """
-    log = BatchLog(spark, state, "warehouse")
-    applied_set, version = log.applied()
-    dates = set()
-    for t in RAW_IDS:
-        dates |= set(pending_batches(raw[t], applied_set))
-    pending, applied = sorted(dates), sorted(applied_set)
-    if pending:
-        acc = {t: _accumulate(spark, state, t, raw[t], pending, applied) for t in RAW_IDS}
-        new = {t: acc[t].filter(F.col("batch").isin(pending)) for t in RAW_IDS}
+    log = RunLog(spark, state, "warehouse")
+    days = {t: log.changed_days(t, raw[t]) for t in RAW_IDS}
+    version, run = log.version, log.version + 1
+    everything = log.as_of != as_datetime(as_of)
+    if everything or any(days.values()):
+        acc = {t: _accumulate(spark, state, t, raw[t], days[t], run) for t in RAW_IDS}
+        new = {t: acc[t].filter(F.col("batch") == run) for t in RAW_IDS}
         prev = _dim_version(spark, log, version)
-        nxt = version + 1
 
         def put(t: str, df: DataFrame) -> DataFrame:
-            path = f"{state}/{t}/version={nxt:06d}"
+            path = f"{state}/{t}/version={run:06d}"
             df.write.mode("overwrite").parquet(path)
             return spark.read.parquet(path)
 
         d_date = put("dim_date", dims.dim_date(spark, as_of))
         d_cust = put("dim_customer", merge_customers(prev["dim_customer"] if prev else None,
-                                                     new["shop_orders"], as_of))
+                                                     acc["shop_orders"] if everything else new["shop_orders"], as_of))
         totals = put("dim_product_totals", merge_products(prev["dim_product_totals"] if prev else None,
                                                           new["order_lines"]))
         d_prod = put("dim_product", totals.drop("__price_sum", "__price_n"))
@@ -465,11 +429,15 @@ def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame]
 
         orders_all, lines_all, purchases_all = acc["shop_orders"], acc["order_lines"], acc["purchase_orders"]
 
-        # Order facts: the pending batches and the batches of orders that received new lines.
+        def touched(rows: DataFrame, hits: DataFrame) -> DataFrame:
+            """The rows of this run's batch and of the batches in ``hits``; all rows if everything is built."""
+            if everything:
+                return rows
+            return rows.filter(F.col("batch").isin([run, *[r[0] for r in hits.select("batch").distinct().collect()]]))
+
+        # Order facts: this run's batch and the batches of orders that received new lines.
         line_ids = new["order_lines"].select("order_id").where(F.col("order_id").isNotNull()).distinct()
-        touched = sorted(set(pending) | {r[0] for r in orders_all.join(line_ids, "order_id", "left_semi")
-                                         .select("batch").distinct().collect()})
-        orders_t = orders_all.filter(F.col("batch").isin(touched))
+        orders_t = touched(orders_all, orders_all.join(line_ids, "order_id", "left_semi"))
         counts = (lines_all.join(orders_t.select("order_id").distinct(), "order_id", "left_semi")
                   .groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("item_count")))
         fo_rows = (valid_orders(orders_t, as_of).filter(F.col("store_id").isNotNull())
@@ -480,8 +448,8 @@ def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame]
                    .withColumn("order_date_key", date_key("order_date"))
                    .withColumn("item_count", F.coalesce(F.col("item_count"), F.lit(0)).cast("int"))
                    .withColumn("loaded_at", as_of_lit(as_of)))
-        _dynamic_overwrite(fo_rows.select(*FACT_COLUMNS["fact_orders"], "batch"), f"{state}/fact_orders", "batch")
-        fo_b = _fact_or_empty(spark, state, "fact_orders")
+        _replace_batches(fo_rows.select(*FACT_COLUMNS["fact_orders"], "batch"), f"{state}/fact_orders", everything)
+        fo_b = read_fact(spark, state, "fact_orders")
 
         # Sales facts: pairs formed by new lines, or by new orders with lines that arrived earlier.
         def pairs(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -490,22 +458,19 @@ def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame]
                     .join(d_prod.select("product_id", "product_key"), "product_id")
                     .join(d_store.select("store_id", "store_key"), "store_id"))
 
-        fresh = pairs(new["order_lines"], fo_b).unionByName(
-            pairs(lines_all.filter(~F.col("batch").isin(pending)), fo_b.filter(F.col("batch").isin(pending))))
+        fresh = pairs(lines_all, fo_b) if everything else pairs(new["order_lines"], fo_b).unionByName(
+            pairs(lines_all.filter(F.col("batch") < run), fo_b.filter(F.col("batch") == run)))
         fresh = (fresh.withColumn("batch", F.greatest(F.col("batch"), F.col("__obatch")))
                  .withColumn("sale_date_key", date_key("sale_date")).withColumn("loaded_at", as_of_lit(as_of))
-                 .withColumn("__day", _batch_day("batch"))
-                 .select(*[c for c in FACT_COLUMNS["fact_sales"] if c != "sale_key"], "batch", "__day"))
-        old_sales = read_fact(spark, state, "fact_sales", with_batch=True)
-        old_sales = old_sales.filter(~F.col("batch").isin(pending)) if old_sales is not None else None
-        _dynamic_overwrite(_number_new(fresh, old_sales, "sale_key", "sale_id")
-                           .select(*FACT_COLUMNS["fact_sales"], "batch"), f"{state}/fact_sales", "batch")
-
-        # Purchase facts: the pending batches and the batches holding purchases of newly known products or stores.
+                 .select(*[c for c in FACT_COLUMNS["fact_sales"] if c != "sale_key"], "batch"))
+        old_sales = None if everything else read_fact(spark, state, "fact_sales").filter(F.col("batch") < run)
+        _replace_batches(_number_new(fresh, old_sales, "sale_key", "sale_id").select(*FACT_COLUMNS["fact_sales"], "batch"),
+                         f"{state}/fact_sales", everything)
+
+        # Purchase facts: this run's batch and the batches holding purchases of newly known products or stores.
         held = purchases_all.join(new_products.select("product_id"), "product_id", "left_semi").unionByName(
             purchases_all.join(new_stores.select("store_id"), "store_id", "left_semi"))
-        touched_p = sorted(set(pending) | {r[0] for r in held.select("batch").distinct().collect()})
-        fp_rows = (valid_purchases(purchases_all.filter(F.col("batch").isin(touched_p)))
+        fp_rows = (valid_purchases(touched(purchases_all, held))
                    .join(d_supp.select("supplier_id", "supplier_key"), "supplier_id")
                    .join(d_prod.select("product_id", "product_key"), "product_id")
                    .join(d_store.select("store_id", "store_key"), "store_id")
@@ -514,18 +479,17 @@ def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame]
                    .withColumn("delivery_days",
                                F.datediff(F.to_date("actual_delivery"), F.to_date("purchase_date")).cast("int"))
                    .withColumn("loaded_at", as_of_lit(as_of)))
-        _dynamic_overwrite(fp_rows.select(*FACT_COLUMNS["fact_purchases"], "batch"), f"{state}/fact_purchases",
-                           "batch")
+        _replace_batches(fp_rows.select(*FACT_COLUMNS["fact_purchases"], "batch"), f"{state}/fact_purchases", everything)
 
-        fs_b = _fact_or_empty(spark, state, "fact_sales")
-        fp_b = _fact_or_empty(spark, state, "fact_purchases")
+        fs_b = read_fact(spark, state, "fact_sales")
+        fp_b = read_fact(spark, state, "fact_purchases")
         star = {"dim_date": d_date, "dim_customer": d_cust, "dim_product": d_prod, "dim_supplier": d_supp,
                 "dim_store": d_store, "fact_orders": fo_b.drop("batch"), "fact_sales": fs_b.drop("batch"),
                 "fact_purchases": fp_b.drop("batch")}
-        if prev is None:
+        if everything:
             marts_now = build_marts(star, as_of)
         else:
-            pend = F.col("batch").isin(pending)
+            pend = F.col("batch") == run
             new_purchases = (fp_b.filter(pend).drop("batch").unionByName(
                                  fp_b.drop("batch").join(new_products.select("product_key"), "product_key", "left_semi"))
                              .unionByName(fp_b.drop("batch").join(new_stores.select("store_key"), "store_key",
@@ -534,5 +498,5 @@ def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame]
                                      new_purchases, {t: prev[t] for t in MART_TABLES}, as_of)
         for name, df in marts_now.items():
             put(name, df)
-        log.record(pending, nxt)
+        log.record(as_of)
     return row_counts(latest_tables(spark, state))
