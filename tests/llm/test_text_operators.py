@@ -16,7 +16,7 @@ from tillroll.llm.licenses import TEMPLATES, license_matches
 from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.passages import repeated_passages
 from tillroll.llm.quality_model import QualityModel, describe, fit, score
-from tillroll.llm.quality_rules import drop_low_quality, judge
+from tillroll.llm.quality_rules import COMMON_WORDS, drop_low_quality, judge
 from tillroll.llm.resharding import least_cost_flow, read_shards, reshard, with_slots, write_shards
 from tillroll.llm.secrets import RULES, Rule, mask_secrets, scan_versions
 from tillroll.llm.token_blocks import CHECKPOINT_STEPS, LANES, decode_from, decode_ids, encode_ids, read_token_blocks, write_token_blocks
@@ -141,6 +141,21 @@ def test_quality_measures_against_their_definitions(spark):
     assert r.word_chars == len(re.sub(r"\s", "", text)) and got[2].base_failed and not got[2].kept
 
 
+def test_clean_texts_of_unknown_language_are_kept(spark):
+    common = {**COMMON_WORDS, "ru": "и в не на что с по как это он"}
+
+    def prose(lang, seed):
+        draw, letters = random.Random(seed), "абвгдежзиклмн" if lang == "ru" else "abdegiklmnorstu"
+        return " ".join(draw.choice(common[lang].split()) if draw.random() < 0.4 else "".join(draw.choices(letters, k=6)) for _ in range(300))
+
+    named = [(i, prose(lang, i), lang) for i, lang in enumerate(["en"] * 60 + ["fr", "de", "es", "ru"] * 5)]
+    unnamed = [(100 + i, prose(lang, 100 + i), None) for i, lang in enumerate(common)]
+    bad = [(200, " ".join(words(300, 8)).upper() + " #$%" * 100, None), (201, " ".join(words(300, 9, "word")), "en")]
+    docs = spark.createDataFrame([*named, *unnamed, *bad], SCHEMA + ", lang string")
+    assert {r.doc_id for r in judge(docs).collect() if not r.kept} == {200, 201}
+    assert drop_low_quality(docs.drop("lang").filter("doc_id < 200")).count() == len(named) + len(unnamed)
+
+
 def test_classifier_learns_from_positives_and_unlabelled(spark):
     good = [" ".join(words(80, i)) + "." for i in range(300)]
     bad = [" ".join(w.upper() + "!!" for w in words(80, i)) for i in range(1000, 1060)]

@@ -2,7 +2,10 @@
 
 Two histograms describe a document: its characters by class, and its words by
 common function word ("the", "of", ... or none of them). Reference histograms
-come from the whole corpus, one pair per known language and one for all texts.
+come from the whole corpus, one pair per language. A text of unknown language is held
+against each of them, and the closest one counts. Languages without a list of common
+words are judged by their characters alone.
+
 The Jensen-Shannon distance (0 equal, 1 disjoint) between a document and its
 reference rises for shouted, symbol-ridden or tabular text and for word lists.
 Short documents have noisy histograms, so the distance is judged only from a
@@ -48,9 +51,13 @@ CLASSES[ord("A"):ord("Z") + 1] = 1
 CLASSES[ord("0"):ord("9") + 1] = 2
 CLASSES[128:] = 6
 N_CLASSES = 7
-ANY = "any"
 _LISTS = {lang: words.encode().split() for lang, words in COMMON_WORDS.items()}
-_LISTS[ANY] = sorted({w for words in _LISTS.values() for w in words})
+# Values of lang that name no language.
+UNNAMED = {None, "", "und", "mul", "zxx"}
+# A text that names no language adds to the reference of the one whose common words make up most of
+# it, and at least this share; texts mostly in other scripts share a reference of their own.
+LEAST_COMMON_PERCENT = 10
+OTHER_SCRIPTS = "other scripts"
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -59,10 +66,6 @@ MIN_WORDS_FOR_CHARS, MAX_CHAR_DISTANCE = 50, 0.25
 MIN_WORDS_FOR_COMMON, MAX_COMMON_DISTANCE = 100, 0.3
 
 
-def _language(lang: str | None) -> str:
-    return lang if lang in COMMON_WORDS else ANY
-
-
 def byte_counts(raw: bytes) -> np.ndarray:
     return np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
 
@@ -74,10 +77,18 @@ def char_histogram(each: np.ndarray) -> np.ndarray:
 
 def word_histogram(counts: Counter, total: int, lang: str) -> np.ndarray:
     """Counts of the language's common words, and last the count of all other words."""
-    known = [counts[w] for w in _LISTS[lang]]
+    known = [counts[w] for w in _LISTS.get(lang, ())]
     return np.array([*known, total - sum(known)], float)
 
 
+def likely_language(each: np.ndarray, counts: Counter, total: int) -> str | None:
+    """The reference that a text without a named language adds to, if any."""
+    common, lang = max((sum(counts[w] for w in known), lang) for lang, known in _LISTS.items())
+    if total and 100 * common >= LEAST_COMMON_PERCENT * total:
+        return lang
+    return OTHER_SCRIPTS if 2 * each[128:].sum() > each.sum() else None
+
+
 def js_distance(a: np.ndarray, b: np.ndarray) -> float:
     """Jensen-Shannon distance with base 2; 0 if either side is empty."""
     if not a.sum() or not b.sum():
@@ -92,8 +103,8 @@ def js_distance(a: np.ndarray, b: np.ndarray) -> float:
 def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Reference histograms over every document: language -> (characters, common words).
 
-    Tasks add up their own texts; only one row per known language and histogram
-    entry (a few hundred numbers) reaches the driver.
+    Tasks add up their own texts; only one row per language and histogram entry
+    (a few hundred numbers) reaches the driver.
     """
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chars: dict[str, np.ndarray] = {}
@@ -102,9 +113,10 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
             for text, lang in zip(texts_of(batch).to_pylist(), batch.column("lang").to_pylist()):
                 raw = text.encode()
                 found = raw.split()
-                c, counts = char_histogram(byte_counts(raw)), Counter(found)
-                for name in {_language(lang), ANY}:
-                    w = word_histogram(counts, len(found), name)
+                each, counts = byte_counts(raw), Counter(found)
+                name = likely_language(each, counts, len(found)) if lang in UNNAMED else lang
+                if name is not None:
+                    c, w = char_histogram(each), word_histogram(counts, len(found), name)
                     chars[name] = chars[name] + c if name in chars else c
                     words[name] = words[name] + w if name in words else w
         rows = [(name, part, i, float(n)) for part, side in enumerate((chars, words))
@@ -114,7 +126,7 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
 
     found = (docs.select("text", _lang(docs)).mapInArrow(totals, "name string, part long, entry long, n double")
              .groupBy("name", "part", "entry").agg(F.sum("n").alias("n")).collect())
-    out = {name: (np.zeros(N_CLASSES), np.zeros(len(known) + 1)) for name, known in _LISTS.items()}
+    out = {name: (np.zeros(N_CLASSES), np.zeros(len(_LISTS.get(name, ())) + 1)) for name in sorted({r["name"] for r in found})}
     for r in found:
         out[r["name"]][r["part"]][r["entry"]] = r["n"]
     return out
@@ -144,15 +156,23 @@ def repeated_lines(raw: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def distances(each: np.ndarray, words: list[bytes], lang: str | None,
+              references: dict[str, tuple[np.ndarray, np.ndarray]]) -> tuple[float, float]:
+    """Character and common-word distance to the text's language, or to the closest one if ``lang`` has no word list."""
+    chars, counts = char_histogram(each), Counter(words)
+    found = [(js_distance(chars, references[name][0]), js_distance(word_histogram(counts, len(words), name), references[name][1]))
+             for name in ([lang] if lang in COMMON_WORDS else references)]
+    judged = len(words) >= MIN_WORDS_FOR_COMMON
+    return min(found, key=lambda d: (max(d[0] / MAX_CHAR_DISTANCE, judged * d[1] / MAX_COMMON_DISTANCE), d), default=(0.0, 0.0))
+
+
 def measure(text: str, lang: str | None, references: dict[str, tuple[np.ndarray, np.ndarray]]) -> tuple:
     """The values named in ``MEASURES`` for one text."""
     raw = text.encode()
     words, each = raw.split(), byte_counts(raw)
     n, repeats = len(words), repeated_words(words)
     failed = n < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n
-    name = _language(lang)
-    chars = js_distance(char_histogram(each), references[name][0])
-    common = js_distance(word_histogram(Counter(words), n, name), references[name][1])
+    chars, common = distances(each, words, lang, references)
     far = (n >= MIN_WORDS_FOR_CHARS and chars > MAX_CHAR_DISTANCE
            or n >= MIN_WORDS_FOR_COMMON and common > MAX_COMMON_DISTANCE)
     return (n, len(text) - int(each[SPACES].sum()), int(each[SYMBOLS].sum()), repeated_lines(raw), repeats, failed,
@@ -167,8 +187,8 @@ def judge(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, its measures and the verdict ``kept``.
 
     A NULL text counts as empty and is rejected for having too few words. A NULL
-    or unknown ``lang``, or none at all, is held against the reference of all
-    texts. Repeated rows are judged alike, one by one. Other columns are ignored,
+    or unknown ``lang``, or none at all, is held against the reference of each
+    language, and the closest counts. Repeated rows are judged alike, one by one. Other columns are ignored,
     and an empty table gives an empty result.
     """
     references = language_references(docs)
