@@ -124,6 +124,13 @@ def test_benchmark_items_and_licenses_are_found_in_place(spark):
     assert [tuple(r) for r in stated.collect()] == [(5, "MIT", 1.0)]
 
 
+def test_notices_of_a_few_words_are_found_word_for_word(spark):
+    docs = spark.createDataFrame([(1, " ".join(words(40, 1)) + "\nAll rights reserved."), (2, "all rights are reserved"), (3, "ALL RIGHTS RESERVED"),
+                                  (4, "reserved all rights"), (5, "all"), (6, None)], SCHEMA)
+    stated = license_matches(docs, spark.createDataFrame(TEMPLATES, "license string, text string"))
+    assert sorted(tuple(r) for r in stated.collect()) == [(1, "All rights reserved", 1.0), (3, "All rights reserved", 1.0)]
+
+
 def test_repeated_passage_with_a_changed_word(spark):
     passage = words(70, 3, "p")
     changed = [*passage[:35], "new", *passage[36:]]
