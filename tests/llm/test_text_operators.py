@@ -140,6 +140,14 @@ def test_repeated_passage_with_a_changed_word(spark):
     assert (r.doc_id, r.first_doc_id, r.n_words, r.start_byte) == (2, 1, 70, 0) and r.equal_share == pytest.approx(69 / 70)
 
 
+def test_repeated_passages_after_a_gap_and_of_long_words(spark):
+    head, tail, long = words(40, 11, "h"), words(83, 12, "t"), words(60, 13, "aVeryLongWordWithoutAnySpaceInIt")
+    docs = spark.createDataFrame([(1, " ".join(head + tail)), (2, " ".join(head + words(53, 14) + tail)), (3, " ".join(long)),
+                                  (4, " ".join(words(30, 15) + long)), (5, "again-and " * 300), (6, "start " + "again-and " * 320)], SCHEMA)
+    found = {(r.doc_id, r.first_doc_id, r.n_words) for r in repeated_passages(docs).collect()}
+    assert found == {(2, 1, 83), (4, 3, 60), (6, 5, 300)}
+
+
 def test_quality_measures_against_their_definitions(spark):
     text = " ".join(words(60, 7)) + "\na b c x a b c\n\nline\nline\n# $"
     got = {r.doc_id: r for r in judge(spark.createDataFrame([(1, text), (2, None)], SCHEMA)).collect()}
