@@ -148,6 +148,13 @@ def test_repeated_passages_after_a_gap_and_of_long_words(spark):
     assert found == {(2, 1, 83), (4, 3, 60), (6, 5, 300)}
 
 
+def test_repeated_passage_whose_parts_occur_earlier(spark):
+    passage = words(50, 16, "q")
+    parts = [(i, " ".join(words(20, 20 + i) + passage[i:i + 9] + words(20, 90 + i))) for i in range(42)]
+    docs = spark.createDataFrame([*parts, (100, " ".join(words(70, 17) + passage)), (101, " ".join(passage + words(70, 18)))], SCHEMA)
+    assert [(r.doc_id, r.first_doc_id, r.n_words) for r in repeated_passages(docs).collect()] == [(101, 100, 50)]
+
+
 def test_quality_measures_against_their_definitions(spark):
     text = " ".join(words(60, 7)) + "\na b c x a b c\n\nline\nline\n# $"
     got = {r.doc_id: r for r in judge(spark.createDataFrame([(1, text), (2, None)], SCHEMA)).collect()}
