@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from table_compare import assert_same, duck
-from tillroll.operators import cleanse, marts, quality, reports, star_sql
+from tillroll.operators import baskets, cleanse, customers, marts, quality, reports, star_sql, stock
 from tillroll.plans import jobs
 
 AS_OF = jobs.DEFAULT_AS_OF.strftime("%Y-%m-%d %H:%M:%S")
@@ -59,6 +59,11 @@ CASES = {
     "product_attribute_conflicts": (jobs.product_attribute_conflicts, reports.PRODUCT_ATTRIBUTE_CONFLICTS_SQL),
     "net_amount_recompute": (jobs.net_amount_recompute, reports.NET_AMOUNT_RECOMPUTE_SQL),
     "total_cost_recompute": (jobs.total_cost_recompute, reports.TOTAL_COST_RECOMPUTE_SQL),
+    "cost_of_goods_sold": (jobs.cost_of_goods_sold, stock.COST_OF_GOODS_SOLD_SQL),
+    "daily_stock_levels": (jobs.daily_stock_levels, stock.DAILY_STOCK_LEVELS_SQL),
+    "sales_at_last_cost": (jobs.sales_at_last_cost, stock.SALES_AT_LAST_COST_SQL),
+    "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "customer_tier_history": (jobs.customer_tier_history, customers.CUSTOMER_TIER_HISTORY_SQL),
     "table_row_counts": (jobs.table_row_counts, quality.TABLE_ROW_COUNTS_SQL),
     "raw_layer_generate": (jobs.raw_layer_generate, quality.RAW_ROW_COUNTS_SQL),
     "shop_orders_load": (jobs.shop_orders_load, "SELECT * FROM shop_orders"),

@@ -16,10 +16,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.columns import as_datetime
-from tillroll.operators import approx, cleanse, generate, marts, quality, reports
+from tillroll.operators import approx, baskets, cleanse, customers, generate, marts, quality, reports, stock
 from tillroll.operators import dimensions as dims
 from tillroll.operators.keys import with_surrogate_key
-from tillroll.plans import incremental, refresh
+from tillroll.operators.sold import sold_lines
+from tillroll.plans import incremental, quality_history, refresh
 from tillroll.plans.star import build_star, row_counts
 from tillroll.plans.star import marts_refresh as _marts_refresh
 from tillroll.plans.star import star_schema_build as _star_schema_build
@@ -28,7 +29,7 @@ from tillroll.sources import loads
 from tillroll.streaming import daily_sales as streaming_daily
 from tillroll.streaming import ingest as streaming_ingest
 from tillroll.streaming import order_quality as streaming_quality
-from tillroll.sources.tables import new_run_dir, parquet_source, read_raw, replace_table, table_path
+from tillroll.sources.tables import new_run_dir, parquet_source, read_raw, replace_table, stored, table_path
 
 # Load time of the raw extract when the session names none.
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
@@ -148,6 +149,16 @@ def quality_type_status_summary(spark: SparkSession, raw_root: str) -> DataFrame
     return quality.type_status_summary(_audit_log(spark, raw_root))
 
 
+def quality_log_history(spark: SparkSession, raw_root: str, target: str | None = None, months: int = 12) -> DataFrame:
+    """Audit the raw tables as they stood at the start of each month and keep every run's log."""
+    raw = read_raw(spark, raw_root)
+    rules = raw.pop("dq_rules")
+    path = table_path(_target(spark, target, "quality_history"), "quality_log")
+    runs = [(run_id_for_time(start), start) for start in quality_history.month_starts(run_as_of(spark), months)]
+    quality_history.audit_runs(raw, rules, runs, path)
+    return quality_history.read_history(spark, path)
+
+
 # ---------------------------------------------------------------- star schema
 
 
@@ -330,6 +341,42 @@ def table_row_counts(spark: SparkSession, raw_root: str) -> DataFrame:
     return row_counts(read_raw(spark, raw_root))
 
 
+# ---------------------------------------------------------------- stock, baskets, customers
+
+
+def _sold(raw, as_of) -> DataFrame:
+    return sold_lines(raw["order_lines"], raw["shop_orders"], as_of)
+
+
+def cost_of_goods_sold(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw, as_of = read_raw(spark, raw_root), run_as_of(spark)
+    return stock.cost_of_goods_sold(_sold(raw, as_of), raw["purchase_orders"], as_of)
+
+
+def daily_stock_levels(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw, as_of = read_raw(spark, raw_root), run_as_of(spark)
+    return stock.daily_stock_levels(_sold(raw, as_of), raw["purchase_orders"], as_of)
+
+
+def sales_at_last_cost(spark: SparkSession, raw_root: str) -> DataFrame:
+    return stock.sales_at_last_cost(valid_sales(spark, raw_root), read_raw(spark, raw_root)["purchase_orders"])
+
+
+def products_bought_together(spark: SparkSession, raw_root: str) -> DataFrame:
+    return baskets.products_bought_together(_sold(read_raw(spark, raw_root), run_as_of(spark)))
+
+
+def customer_tier_history(spark: SparkSession, raw_root: str) -> DataFrame:
+    return customers.customer_tier_history(read_raw(spark, raw_root)["shop_orders"], run_as_of(spark))
+
+
+def active_customers_by_period(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Store a summary of each day's customers, then answer every span from the summaries."""
+    as_of = run_as_of(spark)
+    summaries = stored(customers.daily_customers(read_raw(spark, raw_root)["shop_orders"], as_of), "daily_customers")
+    return customers.active_customers_by_period(summaries, as_of)
+
+
 # ---------------------------------------------------------------- approximate
 
 
