@@ -80,6 +80,18 @@ def test_daily_mart_stream_equals_batch_after_replay(spark, sf001, root):
     assert_same(daily_sales.read_daily_mart(spark, mart), duck(sf001), sql)
 
 
+def test_daily_mart_takes_up_orders_that_change_between_starts(spark, sf001, root):
+    """Lines arrive before their orders, and orders are added, corrected and repeated between the starts."""
+    raw = read_raw(spark, sf001)
+    orders, mart, state = raw["shop_orders"], root + "/mart", root + "/state"
+    early = orders.filter("crc32(order_id) % 3 > 0").withColumn("total_amount", F.col("total_amount") + 1)
+    for part, known in enumerate([early.limit(0), early, orders]):
+        _deliver(raw["order_lines"], root + "/src/order_lines", part, 3)
+        daily_sales.daily_sales_stream(spark, root + "/src", known, mart, state, AS_OF).awaitTermination()
+    sql = marts.DAILY_SALES_SUMMARY_SQL.replace("{as_of}", AS_OF.strftime("%Y-%m-%d %H:%M:%S"))
+    assert_same(daily_sales.read_daily_mart(spark, mart), duck(sf001), sql)
+
+
 def test_order_quality_stream_counts(spark, odd_dir, root):
     raw = read_raw(spark, odd_dir)
     src = root + "/src/shop_orders"

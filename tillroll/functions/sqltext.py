@@ -27,10 +27,12 @@ def date_key(expr: str) -> str:
     return f"CAST(year({expr}) * 10000 + month({expr}) * 100 + day({expr}) AS INTEGER)"
 
 
-def surrogate_key(natural_key: str, tie_breakers: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> str:
+def surrogate_key(natural_key: str, tie_breakers: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
+                  spread: Sequence[str] = ()) -> str:
     """``with_surrogate_key``: row number over (bucket, natural key, tie breakers), NULLs first."""
     order = ", ".join(f"{c} ASC NULLS FIRST" for c in [natural_key, *tie_breakers])
-    return f"row_number() OVER (ORDER BY coalesce({h32(natural_key)} % {buckets}, 0), {order})"
+    hashed = f"concat_ws('|', {', '.join([natural_key, *spread])})" if spread else natural_key
+    return f"row_number() OVER (ORDER BY coalesce({h32(hashed)} % {buckets}, 0), {order})"
 
 
 def round_ratio(num: str, den: str, places: int, num_scale: int = 0, den_scale: int = 0,

@@ -34,6 +34,10 @@ PURCHASE_TIE_BREAKERS = [
     "total_cost", "purchase_date", "expected_delivery", "actual_delivery", "purchase_status",
     "store_id", "ingested_at",
 ]
+# Text columns that deal rows with the same identifier over several key buckets.
+ORDER_SPREAD = ["customer_id", "order_status"]
+SALE_SPREAD = ["order_id", "product_id"]
+PURCHASE_SPREAD = ["supplier_id", "product_id"]
 
 
 def line_counts(lines: DataFrame) -> DataFrame:
@@ -56,7 +60,7 @@ def fact_orders(orders: DataFrame, lines: DataFrame, dim_customer: DataFrame, di
     joined = lookup(joined, dim_store, "store_id", ["store_key"], n.get("dim_store"))
     keyed = with_surrogate_key(
         joined.select("order_id", *ORDER_TIE_BREAKERS, "customer_key", "store_key", "item_count"),
-        "order_key", "order_id", tie_breakers=ORDER_TIE_BREAKERS,
+        "order_key", "order_id", tie_breakers=ORDER_TIE_BREAKERS, spread=ORDER_SPREAD,
     )
     return keyed.select(
         "order_key", "order_id", "customer_key", "customer_id", "store_key", "store_id",
@@ -67,19 +71,6 @@ def fact_orders(orders: DataFrame, lines: DataFrame, dim_customer: DataFrame, di
     )
 
 
-def order_key_map(orders: DataFrame, as_of: dt.datetime | str) -> DataFrame:
-    """``(order_id, order_key, total_amount)`` of every order-fact row, with the same keys as ``fact_orders``.
-
-    The order fact keeps exactly the valid orders with a store (their customer
-    and store are always in the dimensions), so the keys can be assigned
-    without building the dimensions.
-    """
-    valid = valid_orders(orders, as_of).filter(F.col("store_id").isNotNull())
-    keyed = with_surrogate_key(valid.select("order_id", *ORDER_TIE_BREAKERS), "order_key", "order_id",
-                               tie_breakers=ORDER_TIE_BREAKERS)
-    return keyed.select("order_id", "order_key", "total_amount")
-
-
 def fact_sales(lines: DataFrame, fact_orders_df: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
                as_of: dt.datetime | str, dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Valid lines paired with each order-fact row of their order_id, keyed to product and line store.
@@ -93,7 +84,7 @@ def fact_sales(lines: DataFrame, fact_orders_df: DataFrame, dim_product: DataFra
     joined = lookup(joined, dim_store, "store_id", ["store_key"], n.get("dim_store"))
     keyed = with_surrogate_key(
         joined.select("sale_id", *SALE_TIE_BREAKERS, "product_key", "store_key"),
-        "sale_key", "sale_id", tie_breakers=SALE_TIE_BREAKERS,
+        "sale_key", "sale_id", tie_breakers=SALE_TIE_BREAKERS, spread=SALE_SPREAD,
     )
     return keyed.select(
         "sale_key", "sale_id", "order_key", "order_id", "product_key", "product_id", "store_key", "store_id",
@@ -117,7 +108,7 @@ def fact_purchases(purchases: DataFrame, dim_supplier: DataFrame, dim_product: D
     joined = lookup(joined, dim_store, "store_id", ["store_key"], n.get("dim_store"))
     keyed = with_surrogate_key(
         joined.select("purchase_id", *PURCHASE_TIE_BREAKERS, "supplier_key", "product_key", "store_key"),
-        "purchase_key", "purchase_id", tie_breakers=PURCHASE_TIE_BREAKERS,
+        "purchase_key", "purchase_id", tie_breakers=PURCHASE_TIE_BREAKERS, spread=PURCHASE_SPREAD,
     )
     return keyed.select(
         "purchase_key", "purchase_id", "supplier_key", "supplier_id", "product_key", "product_id",

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import hash32
+from tillroll.sources.tables import stored
 
 # Default bucket count: far more buckets than tasks, so each window partition stays small
 # (about 8 million rows per bucket for a two-trillion-row fact) while the offset table
@@ -26,13 +27,17 @@ from tillroll.functions.columns import hash32
 DEFAULT_BUCKETS = 1 << 18
 
 
-def key_bucket(natural_key: str, buckets: int = DEFAULT_BUCKETS, leading: str | None = None):
+def key_bucket(natural_key: str, buckets: int = DEFAULT_BUCKETS, leading: str | None = None, spread: Sequence[str] = ()):
     """Bucket of a row: ``hash32(natural key) mod buckets``; a NULL key goes to bucket 0.
 
+    With ``spread`` (text columns) the hash is taken of all of them, joined by ``|``
+    without NULLs.
+
     With ``leading`` (a non-negative integer column), buckets are ordered by it
     first: ``leading * buckets + hash bucket``.
     """
-    b = F.coalesce(F.pmod(hash32(natural_key), F.lit(buckets)), F.lit(0)).cast("long")
+    hashed = F.concat_ws("|", natural_key, *spread) if spread else natural_key
+    b = F.coalesce(F.pmod(hash32(hashed), F.lit(buckets)), F.lit(0)).cast("long")
     if leading is not None:
         b = F.col(leading).cast("long") * F.lit(buckets) + b
     return b
@@ -41,7 +46,7 @@ def key_bucket(natural_key: str, buckets: int = DEFAULT_BUCKETS, leading: str |
 def with_surrogate_key(df: DataFrame, name: str, natural_key: str,
                        tie_breakers: Sequence[str] | None = None,
                        buckets: int = DEFAULT_BUCKETS, leading: str | None = None,
-                       offset: str | None = None) -> DataFrame:
+                       offset: str | None = None, spread: Sequence[str] = ()) -> DataFrame:
     """Prepend a ``name`` column of unique integer keys 1..n, one per row.
 
     Rows are ordered by ``leading`` (if given), then bucket, then
@@ -54,11 +59,8 @@ def with_surrogate_key(df: DataFrame, name: str, natural_key: str,
     others = [c for c in df.columns if c not in skip] if tie_breakers is None else list(tie_breakers)
     order = [F.col(natural_key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in others]
     b = "__key_bucket"
-    with_b = df.withColumn(b, key_bucket(natural_key, buckets, leading))
-    numbered = with_b.withColumn("__rn", F.row_number().over(Window.partitionBy(b).orderBy(*order)))
-    # Bucket sizes come from the numbered rows, which are already partitioned by bucket: the
-    # input is shuffled once and both branches read that shuffle, instead of recomputing the
-    # upstream joins for a separate count.
+    with_b = df.withColumn(b, key_bucket(natural_key, buckets, leading, spread))
+    numbered = stored(with_b.withColumn("__rn", F.row_number().over(Window.partitionBy(b).orderBy(*order))), name)
     sizes = numbered.groupBy(b).agg(F.max("__rn").alias("__n"))
     # Running total over the non-empty buckets (at most `buckets` per leading value): a small
     # single-partition window whose size does not grow with the rows.

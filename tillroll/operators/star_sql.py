@@ -85,7 +85,7 @@ FROM (SELECT store_id FROM shop_orders WHERE store_id IS NOT NULL
 _ORDER_TIES = ["o.customer_id", "o.order_date", "o.order_status", "o.payment_method", "o.total_amount",
                "o.currency", "o.store_id", "o.channel", "o.source_system", "o.ingested_at"]
 FACT_ORDERS_SQL = f"""
-SELECT CAST({q.surrogate_key('o.order_id', _ORDER_TIES)} AS BIGINT) AS order_key, o.order_id,
+SELECT CAST({q.surrogate_key('o.order_id', _ORDER_TIES, spread=['o.customer_id', 'o.order_status'])} AS BIGINT) AS order_key, o.order_id,
        c.customer_key, o.customer_id, s.store_key, o.store_id, {q.date_key('o.order_date')} AS order_date_key,
        o.order_status, o.payment_method, o.channel, o.total_amount,
        CAST(coalesce(lc.n, 0) AS INTEGER) AS item_count, {AS_OF} AS loaded_at
@@ -99,7 +99,7 @@ _SALE_TIES = ["fo.order_key", "l.order_id", "l.product_id", "l.product_name", "l
               "l.unit_price", "l.discount_pct", "l.net_amount", "l.sale_date", "l.store_id", "l.region",
               "l.ingested_at"]
 FACT_SALES_SQL = f"""
-SELECT CAST({q.surrogate_key('l.sale_id', _SALE_TIES)} AS BIGINT) AS sale_key, l.sale_id, fo.order_key, l.order_id,
+SELECT CAST({q.surrogate_key('l.sale_id', _SALE_TIES, spread=['l.order_id', 'l.product_id'])} AS BIGINT) AS sale_key, l.sale_id, fo.order_key, l.order_id,
        p.product_key, l.product_id, s.store_key, l.store_id, {q.date_key('l.sale_date')} AS sale_date_key,
        l.quantity, l.unit_price, l.discount_pct, l.net_amount, {AS_OF} AS loaded_at
 FROM valid_sales l
@@ -112,7 +112,7 @@ _PURCHASE_TIES = ["v.supplier_id", "v.supplier_name", "v.product_id", "v.product
                   "v.unit_cost", "v.total_cost", "v.purchase_date", "v.expected_delivery", "v.actual_delivery",
                   "v.purchase_status", "v.store_id", "v.ingested_at"]
 FACT_PURCHASES_SQL = f"""
-SELECT CAST({q.surrogate_key('v.purchase_id', _PURCHASE_TIES)} AS BIGINT) AS purchase_key, v.purchase_id,
+SELECT CAST({q.surrogate_key('v.purchase_id', _PURCHASE_TIES, spread=['v.supplier_id', 'v.product_id'])} AS BIGINT) AS purchase_key, v.purchase_id,
        su.supplier_key, v.supplier_id, p.product_key, v.product_id, s.store_key, v.store_id,
        {q.date_key('v.purchase_date')} AS purchase_date_key, v.quantity, v.unit_cost, v.total_cost,
        v.purchase_status,
@@ -147,7 +147,7 @@ def star_query(select: str) -> str:
 _RAW_ORDER_TIES = ["customer_id", "order_date", "order_status", "payment_method", "total_amount", "currency",
                    "store_id", "channel", "source_system", "ingested_at"]
 SURROGATE_KEY_ASSIGN_SQL = f"""
-SELECT order_id, CAST({q.surrogate_key('order_id', _RAW_ORDER_TIES)} AS BIGINT) AS order_key FROM shop_orders
+SELECT order_id, CAST({q.surrogate_key('order_id', _RAW_ORDER_TIES, spread=['customer_id', 'order_status'])} AS BIGINT) AS order_key FROM shop_orders
 """
 
 STAR_ROW_COUNTS_SQL = star_query("\nUNION ALL\n".join(

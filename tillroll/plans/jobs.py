@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.columns import as_datetime
 from tillroll.operators import approx, baskets, cleanse, customers, generate, marts, quality, reports, stock
 from tillroll.operators import dimensions as dims
+from tillroll.operators.facts import ORDER_SPREAD
 from tillroll.operators.keys import with_surrogate_key
-from tillroll.operators.sold import sold_lines
+from tillroll.operators.sold import sold_lines, stored_orders
 from tillroll.plans import incremental, quality_history, refresh
 from tillroll.plans.star import build_star, row_counts
 from tillroll.plans.star import marts_refresh as _marts_refresh
@@ -87,8 +88,8 @@ def rejected_orders_quarantine(spark: SparkSession, raw_root: str, target: str |
 
 
 def rejected_sales_quarantine(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
-    raw, star, _ = _star(spark, raw_root)
-    rejected = cleanse.rejected_sales(raw["order_lines"], star["fact_orders"])
+    raw = read_raw(spark, raw_root)
+    rejected = cleanse.rejected_sales(raw["order_lines"], stored_orders(raw["shop_orders"], run_as_of(spark)))
     return _publish(spark, rejected, target, "quarantine_sales")
 
 
@@ -186,7 +187,7 @@ def store_dimension(spark: SparkSession, raw_root: str) -> DataFrame:
 def surrogate_key_assign(spark: SparkSession, raw_root: str) -> DataFrame:
     """One dense key per raw order row, repeats included, independent of partitioning."""
     orders = read_raw(spark, raw_root)["shop_orders"]
-    return with_surrogate_key(orders, "order_key", "order_id").select("order_id", "order_key")
+    return with_surrogate_key(orders, "order_key", "order_id", spread=ORDER_SPREAD).select("order_id", "order_key")
 
 
 def order_facts(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Building the star schema and the marts, in memory or as written layers.
 
-``build_star`` and ``build_marts`` are pure: they return DataFrame plans and let
-Catalyst prune what a caller does not use. ``star_schema_build`` and
+``build_star`` builds each table when it is first asked for, so a caller pays only for
+the tables that it uses. ``star_schema_build`` and
 ``marts_refresh`` write each layer with overwrite semantics and read it back, so
 facts are built from the stored dimensions and marts from the stored star,
 never by recomputing the earlier lineage.
@@ -10,7 +10,7 @@ never by recomputing the earlier lineage.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,36 +22,47 @@ from tillroll.sources.schemas import MART_TABLES, STAR_TABLES
 from tillroll.sources.tables import read_table, write_tables
 
 
-def build_dimensions(spark: SparkSession, raw: Mapping[str, DataFrame], as_of: dt.datetime | str,
-                     days: int = dims.CALENDAR_DAYS) -> dict[str, DataFrame]:
-    orders, lines, purchases = raw["shop_orders"], raw["order_lines"], raw["purchase_orders"]
-    return {
-        "dim_date": dims.dim_date(spark, as_of, days),
-        "dim_customer": dims.dim_customer(orders, as_of),
-        "dim_product": dims.dim_product(lines),
-        "dim_supplier": dims.dim_supplier(purchases),
-        "dim_store": dims.dim_store(orders, lines),
-    }
+class Tables(Mapping):
+    """Tables by name, each built when it is first asked for and kept from then on."""
+
+    def __init__(self, builders: Mapping[str, Callable[[], DataFrame]]):
+        self._builders, self._built = dict(builders), {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
 
+    def __iter__(self):
+        return iter(self._builders)
 
-def build_facts(raw: Mapping[str, DataFrame], d: Mapping[str, DataFrame], as_of: dt.datetime | str,
-                fact_orders: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The three facts from raw tables and dimensions; ``fact_orders`` may be passed already stored."""
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def _dimensions(spark: SparkSession, raw: Mapping[str, DataFrame], as_of: dt.datetime | str,
+                days: int) -> dict[str, Callable[[], DataFrame]]:
     orders, lines, purchases = raw["shop_orders"], raw["order_lines"], raw["purchase_orders"]
-    fo = fact_orders if fact_orders is not None else facts.fact_orders(
-        orders, lines, d["dim_customer"], d["dim_store"], as_of)
     return {
-        "fact_orders": fo,
-        "fact_sales": facts.fact_sales(lines, fo, d["dim_product"], d["dim_store"], as_of),
-        "fact_purchases": facts.fact_purchases(purchases, d["dim_supplier"], d["dim_product"], d["dim_store"], as_of),
+        "dim_date": lambda: dims.dim_date(spark, as_of, days),
+        "dim_customer": lambda: dims.dim_customer(orders, as_of),
+        "dim_product": lambda: dims.dim_product(lines),
+        "dim_supplier": lambda: dims.dim_supplier(purchases),
+        "dim_store": lambda: dims.dim_store(orders, lines),
     }
 
 
 def build_star(spark: SparkSession, raw: Mapping[str, DataFrame], as_of: dt.datetime | str,
-               days: int = dims.CALENDAR_DAYS) -> dict[str, DataFrame]:
-    """All eight star-schema tables as DataFrame plans over the raw tables."""
-    d = build_dimensions(spark, raw, as_of, days)
-    return {**d, **build_facts(raw, d, as_of)}
+               days: int = dims.CALENDAR_DAYS) -> Tables:
+    """All eight star-schema tables from the raw tables."""
+    orders, lines, purchases = raw["shop_orders"], raw["order_lines"], raw["purchase_orders"]
+    star = Tables({
+        **_dimensions(spark, raw, as_of, days),
+        "fact_orders": lambda: facts.fact_orders(orders, lines, star["dim_customer"], star["dim_store"], as_of),
+        "fact_sales": lambda: facts.fact_sales(lines, star["fact_orders"], star["dim_product"], star["dim_store"], as_of),
+        "fact_purchases": lambda: facts.fact_purchases(purchases, star["dim_supplier"], star["dim_product"], star["dim_store"], as_of),
+    })
+    return star
 
 
 def build_marts(star: Mapping[str, DataFrame], as_of: dt.datetime | str) -> dict[str, DataFrame]:
@@ -85,17 +96,16 @@ def star_schema_build(spark: SparkSession, raw: Mapping[str, DataFrame], target:
     The raw tables are only read. A rerun overwrites all eight tables with the
     same rows, since keys and attributes are deterministic.
     """
-    stored_dims = write_tables(spark, build_dimensions(spark, raw, as_of, days), target, STAR_TABLES)
+    stored_dims = write_tables(spark, Tables(_dimensions(spark, raw, as_of, days)), target, STAR_TABLES)
     # Exact sizes of the stored dimensions decide which lookups may broadcast.
     dim_counts = row_counts(stored_dims)
     sizes = {r["table_name"]: int(r["row_count"]) for r in dim_counts.collect()}
     orders, lines, purchases = raw["shop_orders"], raw["order_lines"], raw["purchase_orders"]
-    first = write_tables(spark, {
-        "fact_orders": facts.fact_orders(orders, lines, stored_dims["dim_customer"], stored_dims["dim_store"], as_of,
-                                         sizes),
-        "fact_purchases": facts.fact_purchases(purchases, stored_dims["dim_supplier"], stored_dims["dim_product"],
-                                               stored_dims["dim_store"], as_of, sizes),
-    }, target, STAR_TABLES)
+    first = write_tables(spark, Tables({
+        "fact_orders": lambda: facts.fact_orders(orders, lines, stored_dims["dim_customer"], stored_dims["dim_store"], as_of, sizes),
+        "fact_purchases": lambda: facts.fact_purchases(purchases, stored_dims["dim_supplier"], stored_dims["dim_product"],
+                                                       stored_dims["dim_store"], as_of, sizes),
+    }), target, STAR_TABLES)
     sales = write_tables(spark, {
         "fact_sales": facts.fact_sales(lines, first["fact_orders"], stored_dims["dim_product"],
                                        stored_dims["dim_store"], as_of, sizes),

@@ -1,14 +1,14 @@
 """The daily sales mart, kept current while sales lines stream in.
 
-Each micro-batch pairs its valid lines with the order fact's keys (a static
-table, computed once per start and written to the state folder), keeps sale
-dates within the calendar, and reduces them to one contribution row per
-(sale date, order). Contributions are written under
-``contrib/full_date=D/batch=N``, replacing exactly what an earlier attempt of
-the same batch wrote, so a replayed batch after a failure is not counted
-twice. The mart rows of the dates a batch touched are then recomputed from all
-contributions of those dates and replace those dates' partitions of the mart;
-a late line for an earlier day therefore updates that day's row.
+Each micro-batch reduces its valid lines to one contribution per sale date and
+order_id, written to a folder of its own. A batch that is replayed after a stop
+replaces that folder and so isn't counted twice. The months that the batch touched are
+then recomputed from all their contributions and replace those months of the mart.
+
+Contributions don't depend on orders: a line whose order is unknown is kept, and
+counts once the order is there. Orders are read whole at each start, and the mart is
+rebuilt from the contributions then, so orders that were added, corrected or
+repeated since the last start take effect. A new load time does so in the same way.
 """
 
 from __future__ import annotations
@@ -20,70 +20,56 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_datetime
 from tillroll.operators.dimensions import CALENDAR_DAYS
-from tillroll.operators.facts import order_key_map
 from tillroll.operators.marts import daily_summary_from_orders
+from tillroll.operators.sold import stored_orders
 from tillroll.sources.schemas import MV_DAILY_SALES_SUMMARY, ORDER_LINES
-from tillroll.sources.tables import replace_table
+from tillroll.sources.tables import path_exists, replace_table
 from tillroll.streaming.sources import read_stream
 
+CONTRIBUTION = "order_id string, lines long, qty long, gross decimal(38,2), net decimal(38,2), full_date date, batch long"
+
 
-def _contributions(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("full_date", "order_key").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("qty"),
-        F.sum(F.col("quantity") * F.col("unit_price")).alias("gross"),
-        F.sum("net_amount").alias("net"),
-        F.max("total_amount").alias("total_amount"),
-    )
+def _contributions(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(F.to_date("sale_date").alias("full_date"), "order_id").agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("qty"),
+        F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("gross"), F.sum("net_amount").cast("decimal(38,2)").alias("net"))
 
 
 def daily_sales_stream(spark: SparkSession, source_root: str, orders: DataFrame, mart: str, state: str,
                        as_of: dt.datetime | str, available_now: bool = True, days: int = CALENDAR_DAYS):
     """Start the streaming maintenance of the daily mart at ``mart``; returns the started query."""
-    keys_path = state + "/order_keys"
-    replace_table(order_key_map(orders, as_of), keys_path)
-    keys = spark.read.parquet(keys_path)
+    orders_path, contrib_path = state + "/orders", state + "/contrib"
+    replace_table(stored_orders(orders, as_of).select("order_id", "total_amount"), orders_path)
+    known = spark.read.parquet(orders_path)
     last = as_datetime(as_of).date()
-    first = last - dt.timedelta(days=days - 1)
-    lines = read_stream(spark, source_root, "order_lines", ORDER_LINES)
-    pairs = (
-        lines.filter((F.col("quantity") > 0) & (F.col("net_amount") >= 0)
-                     & F.col("product_id").isNotNull() & F.col("store_id").isNotNull())
-        .join(keys, "order_id")
-        .withColumn("full_date", F.to_date("sale_date"))
-        .filter(F.col("full_date").between(F.lit(first), F.lit(last)))
-    )
-    contrib_path = state + "/contrib"
+    calendar = F.col("full_date").between(F.lit(last - dt.timedelta(days=days - 1)), F.lit(last))
+
+    def kept() -> DataFrame:
+        return spark.read.schema(CONTRIBUTION).parquet(contrib_path).withColumn("month", F.trunc("full_date", "month"))
+
+    def publish(contributions: DataFrame, replaced: str) -> None:
+        per_order = contributions.filter(calendar).groupBy("full_date", "order_id").agg(
+            *[F.sum(c).alias(c) for c in ("lines", "qty", "gross", "net")])
+        # At most one row per calendar day: one task writes them, one file per month.
+        (daily_summary_from_orders(per_order.join(known, "order_id"), as_of).withColumn("month", F.trunc("full_date", "month"))
+         .repartition(1).write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy("month").parquet(mart))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        contrib = _contributions(batch)
-        if contrib.isEmpty():
-            return
-        # Range partitioning on (date, order) writes about one file per touched date while
-        # still splitting a busy date over several tasks.
-        (contrib.withColumn("batch", F.lit(batch_id)).repartitionByRange("full_date", "order_key")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("full_date", "batch").parquet(contrib_path))
-        written = batch.sparkSession.read.parquet(contrib_path)
-        touched = written.filter(F.col("batch") == batch_id).select("full_date").distinct()
-        # At most `days` dates: the broadcast is bounded by the calendar.
-        per_order = (
-            written.join(F.broadcast(touched), "full_date")
-            .groupBy("full_date", "order_key")
-            .agg(F.sum("lines").alias("lines"), F.sum("qty").alias("qty"), F.sum("gross").alias("gross"),
-                 F.sum("net").alias("net"), F.max("total_amount").alias("total_amount"))
-        )
-        # At most one row per calendar day: one task writes them, one file per day.
-        rows = daily_summary_from_orders(per_order, as_of).repartition(1)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("full_date").parquet(mart))
-
-    writer = pairs.writeStream.foreachBatch(apply).option("checkpointLocation", state + "/checkpoint")
+        # Files hold ranges of dates, so later reads of some months skip most of them.
+        _contributions(batch).repartitionByRange("full_date", "order_id").write.mode("overwrite").parquet(f"{contrib_path}/batch={batch_id}")
+        # At most one row per calendar month, so the broadcast is small.
+        touched = kept().filter((F.col("batch") == batch_id) & calendar).select("month").distinct()
+        publish(kept().join(F.broadcast(touched), "month"), "dynamic")
+
+    if path_exists(spark, contrib_path):
+        publish(kept(), "static")
+    lines = read_stream(spark, source_root, "order_lines", ORDER_LINES).filter(
+        "quantity > 0 AND net_amount >= 0 AND order_id IS NOT NULL AND product_id IS NOT NULL AND store_id IS NOT NULL AND sale_date IS NOT NULL")
+    writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", state + "/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_daily_mart(spark: SparkSession, mart: str) -> DataFrame:
     """The streamed mart with its columns in the declared order."""
-    df = spark.read.parquet(mart)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in MV_DAILY_SALES_SUMMARY.fields])
+    return spark.read.schema(MV_DAILY_SALES_SUMMARY).parquet(mart).select(*MV_DAILY_SALES_SUMMARY.names)
