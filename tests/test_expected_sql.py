@@ -7,6 +7,7 @@ import pytest
 from table_compare import assert_same, duck
 from tillroll.operators import baskets, cleanse, customers, marts, quality, reports, star_sql, stock
 from tillroll.plans import jobs
+from tillroll.streaming import enriched_lines
 
 AS_OF = jobs.DEFAULT_AS_OF.strftime("%Y-%m-%d %H:%M:%S")
 RUN_ID = jobs.run_id_for_time(jobs.DEFAULT_AS_OF)
@@ -63,6 +64,8 @@ CASES = {
     "daily_stock_levels": (jobs.daily_stock_levels, stock.DAILY_STOCK_LEVELS_SQL),
     "sales_at_last_cost": (jobs.sales_at_last_cost, stock.SALES_AT_LAST_COST_SQL),
     "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "revenue_subtotals": (jobs.revenue_subtotals, reports.REVENUE_SUBTOTALS_SQL),
+    "order_lines_enriched_stream": (jobs.order_lines_enriched_stream, enriched_lines.ENRICHED_LINES_SQL),
     "customer_tier_history": (jobs.customer_tier_history, customers.CUSTOMER_TIER_HISTORY_SQL),
     "table_row_counts": (jobs.table_row_counts, quality.TABLE_ROW_COUNTS_SQL),
     "raw_layer_generate": (jobs.raw_layer_generate, quality.RAW_ROW_COUNTS_SQL),

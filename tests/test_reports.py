@@ -38,3 +38,15 @@ def test_cohorts_start_with_the_first_order_in_the_calendar(spark):
     assert rows(reports.customer_cohort_retention(orders, dt.datetime(2026, 7, 1))) == [
         (jan, 0, 3, 3, Decimal("100.00")), (jan, 1, 3, 1, Decimal("33.33")), (jan, 2, 3, 1, Decimal("33.33")),
         (mar, 0, 1, 1, Decimal("100.00"))]
+
+
+def test_subtotals_tell_a_total_from_a_missing_value(spark):
+    sold = spark.sql("""SELECT order_id, region, store_id, product_id, quantity, CAST(net AS DECIMAL(18,2)) AS net_amount, copies,
+        TIMESTAMP_NTZ '2026-05-01' AS sale_date FROM VALUES ('o1', 'N', 's', 'p', 1, 5, 1L), ('o1', NULL, 's', 'p', 2, 7, 1L), ('o2', 'N', 's', 'q', 3, 9, 2L)
+        AS t(order_id, region, store_id, product_id, quantity, net, copies)""")
+    lines = spark.sql("SELECT * FROM VALUES ('p', 'A', 1), ('p', 'B', 1), ('p', 'Z', 0), ('q', NULL, 1) AS t(product_id, category, quantity)")
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in reports.revenue_subtotals(sold, lines, dt.datetime(2026, 7, 1)).collect()}
+    assert got[None, None, None, True, True, True] == (3, 9, Decimal(30))
+    assert got[None, None, None, False, True, True] == (1, 2, Decimal(7))
+    assert got["N", None, None, False, True, True] == (3, 7, Decimal(23)) and got["N", None, None, False, True, False] == (2, 6, Decimal(18))
+    assert got[None, "s", "B", True, False, False] == (1, 3, Decimal(12)) and len(got) == 16

@@ -12,7 +12,7 @@ from table_compare import assert_same, duck, rows_of_spark
 from tillroll.operators import marts, quality
 from tillroll.plans import jobs
 from tillroll.sources.tables import read_raw, shared_dir
-from tillroll.streaming import daily_sales, ingest, order_quality
+from tillroll.streaming import daily_sales, enriched_lines, ingest, order_quality
 
 AS_OF = jobs.DEFAULT_AS_OF
 
@@ -92,6 +92,18 @@ def test_daily_mart_takes_up_orders_that_change_between_starts(spark, sf001, roo
     assert_same(daily_sales.read_daily_mart(spark, mart), duck(sf001), sql)
 
 
+def test_lines_and_orders_find_each_other_across_restarts(spark, odd_dir, root):
+    raw = read_raw(spark, odd_dir)
+    pairs, checkpoint = root + "/pairs", root + "/cp"
+    for deliveries in ([("order_lines", 0)], [("shop_orders", 0), ("order_lines", 1)], [("shop_orders", 1)]):
+        for table in ("order_lines", "shop_orders"):
+            _deliver(raw[table].limit(0), f"{root}/src/{table}", 0, 2)
+        for table, part in deliveries:
+            _deliver(raw[table], f"{root}/src/{table}", part, 2)
+        enriched_lines.order_lines_enriched_stream(spark, root + "/src", pairs, checkpoint, parts=2).awaitTermination()
+    assert_same(enriched_lines.enriched_lines(spark, pairs), duck(odd_dir), enriched_lines.ENRICHED_LINES_SQL)
+
+
 def test_order_quality_stream_counts(spark, odd_dir, root):
     raw = read_raw(spark, odd_dir)
     src = root + "/src/shop_orders"

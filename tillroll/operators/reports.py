@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import sqltext as q
 from tillroll.functions.columns import as_of_lit, line_net_amount, purchase_total_cost, round_ratio
+from tillroll.operators.sold import within_calendar
 from tillroll.operators.star_sql import star_query
 
 
@@ -111,6 +112,28 @@ def ltv_tier_counts(clv: DataFrame) -> DataFrame:
     )
 
 
+def revenue_subtotals(sold: DataFrame, lines: DataFrame, as_of) -> DataFrame:
+    """Orders, units and net revenue by region, store and category, with a row for every subtotal and the grand total.
+
+    ``all_regions``, ``all_stores`` and ``all_categories`` tell a total over a column
+    from a group in which its value is NULL. An order counts once per row, so orders
+    don't add up across rows. ``sold`` comes from ``sold_lines``; a product's category is
+    the greatest one on its ``lines``, as in the product dimension.
+    """
+    groups = ["region", "store_id", "category"]
+    category = lines.filter("quantity > 0 AND product_id IS NOT NULL").groupBy("product_id").agg(F.max("category").alias("category"))
+    orders = (sold.filter(within_calendar("sale_date", as_of)).drop("category").join(category, "product_id")
+              .groupBy("order_id", "copies", *groups).agg(F.sum("quantity").alias("quantity"), F.sum("net_amount").alias("net")))
+    # Each order becomes one row per group and subtotal that it belongs to, so that it can be counted there once.
+    sets = [["order_id", "copies", *[g for i, g in enumerate(groups) if kept >> i & 1]] for kept in range(8)]
+    totals = dict(zip(groups, ("all_regions", "all_stores", "all_categories")))
+    levels = orders.groupingSets(sets, "order_id", "copies", *groups).agg(
+        *[(F.grouping(g) == 1).alias(total) for g, total in totals.items()], F.sum("quantity").alias("quantity"), F.sum("net").alias("net"))
+    weighed = lambda c: F.sum(F.col(c) * F.col("copies"))
+    return levels.groupBy(*groups, *totals.values()).agg(
+        F.sum("copies").alias("total_orders"), weighed("quantity").alias("total_quantity"), weighed("net").cast("decimal(18,2)").alias("net_revenue"))
+
+
 def revenue_reconciliation(daily: DataFrame, monthly: DataFrame, margin: DataFrame,
                            fact_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Total net revenue of the three date-filtered marts against the sales fact within the calendar."""
@@ -260,6 +283,15 @@ SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, product_id ASC) AS I
 FROM totals ORDER BY total_revenue DESC, product_id ASC LIMIT 10
 """)
 
+REVENUE_SUBTOTALS_SQL = star_query("""
+SELECT l.region, l.store_id, p.category, GROUPING(l.region) = 1 AS all_regions, GROUPING(l.store_id) = 1 AS all_stores,
+       GROUPING(p.category) = 1 AS all_categories, count(DISTINCT o.order_key) AS total_orders, CAST(sum(l.quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(l.net_amount) AS DECIMAL(18,2)) AS net_revenue
+FROM valid_sales l JOIN fact_orders o ON o.order_id = l.order_id JOIN dim_product p ON p.product_id = l.product_id
+JOIN dim_date d ON d.full_date = CAST(l.sale_date AS DATE)
+WHERE l.store_id IS NOT NULL GROUP BY CUBE (l.region, l.store_id, p.category)
+""")
+
 FACTS_OUTSIDE_CALENDAR_SQL = star_query("""
 SELECT 'fact_orders' AS fact_name, CAST(count(*) AS BIGINT) AS total_rows,
        CAST(count(*) FILTER (WHERE order_date_key IS NULL OR order_date_key NOT IN (SELECT date_key FROM dim_date))

@@ -28,6 +28,7 @@ from tillroll.plans.star import star_schema_build as _star_schema_build
 from tillroll.sources.schemas import MART_TABLES, QUALITY_LOG
 from tillroll.sources import loads
 from tillroll.streaming import daily_sales as streaming_daily
+from tillroll.streaming import enriched_lines
 from tillroll.streaming import ingest as streaming_ingest
 from tillroll.streaming import order_quality as streaming_quality
 from tillroll.sources.tables import new_run_dir, parquet_source, read_raw, replace_table, stored, table_path
@@ -363,6 +364,11 @@ def sales_at_last_cost(spark: SparkSession, raw_root: str) -> DataFrame:
     return stock.sales_at_last_cost(valid_sales(spark, raw_root), read_raw(spark, raw_root)["purchase_orders"])
 
 
+def revenue_subtotals(spark: SparkSession, raw_root: str) -> DataFrame:
+    raw, as_of = read_raw(spark, raw_root), run_as_of(spark)
+    return reports.revenue_subtotals(_sold(raw, as_of), raw["order_lines"], as_of)
+
+
 def products_bought_together(spark: SparkSession, raw_root: str) -> DataFrame:
     return baskets.products_bought_together(_sold(read_raw(spark, raw_root), run_as_of(spark)))
 
@@ -495,6 +501,13 @@ def daily_sales_stream(spark: SparkSession, raw_root: str, target: str | None =
     return streaming_daily.read_daily_mart(spark, root + "/mv_daily_sales_summary")
 
 
+def order_lines_enriched_stream(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    """Pair the lines and orders present now; return each line with its order's latest version."""
+    root = _target(spark, target, "enriched_lines")
+    _await(enriched_lines.order_lines_enriched_stream(spark, raw_root, root + "/pairs", root + "/checkpoint"))
+    return enriched_lines.enriched_lines(spark, root + "/pairs")
+
+
 def order_quality_stream(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
     """Running order-rule failure counts over the order files present now."""
     as_of = run_as_of(spark)
