@@ -23,6 +23,7 @@ similarity of at least the threshold; groups are the connected components.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -192,13 +193,21 @@ def _with_main_members(rows: DataFrame) -> DataFrame:
 
 
 def _across_components(rows: DataFrame, firsts: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """All links (a, b) between members of a bucket in different components."""
-    full = _full_sets(docs, rows.select(F.col("doc_id").alias("id")), shingle_words)
-    known = stored(rows.join(firsts.drop("bands"), "doc_id").join(full.withColumnRenamed("id", "doc_id"), "doc_id"), "open-sets")
-    return stored(known.filter("component <> main").alias("x").join(
-        known.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-        & (_equal_minima("x", "y") >= LEAST_EQUAL) & _similar(percent))
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "links")
+    """All links (a, b) between members of a bucket in different components.
+
+    The packed bits leave few members with a possible partner; only these get their full sets.
+    """
+    def meeting(x: DataFrame, y: DataFrame, how: str, *conditions: Column) -> DataFrame:
+        return x.alias("x").join(y.alias("y"), reduce(Column.__and__, conditions, (F.col("x.key") == F.col("y.key")) & (
+            F.col("x.component") != F.col("y.component")) & (_equal_minima("x", "y") >= LEAST_EQUAL)), how)
+
+    packed = stored(rows.join(firsts.drop("bands"), "doc_id"), "open-bits")
+    outside = stored(meeting(packed.filter("component <> main"), packed, "left_semi"), "open-bits")
+    partners = stored(meeting(packed, outside, "left_semi"), "open-bits")
+    full = _full_sets(docs, outside.select(F.col("doc_id").alias("id")).union(partners.select("doc_id")), shingle_words)
+    outside, partners = (side.join(full.withColumnRenamed("id", "doc_id"), "doc_id") for side in (outside, partners))
+    return stored(meeting(outside, partners, "inner", _similar(percent))
+                  .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:

@@ -144,15 +144,16 @@ def mask_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
     found = scan_versions(rows, ledger_path or new_run_dir(docs.sparkSession, "secret-ledger"))
     spans = found.filter(F.size("found") > 0).select("blob", "found").dropDuplicates(["blob"])
     # The row travels as one struct, so none of its columns can clash with those used here.
-    joined = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"].alias("text"),
-                         F.sha2(docs["text"], 256).alias("blob")).join(spans, "blob", "left")
+    joined = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.sha2(docs["text"], 256).alias("blob")).join(
+        spans, "blob", "left")
+    text = F.col("row")["text"]
     # Walk through the spans by start; ``at`` is the first character not yet copied.
     start = F.struct(F.lit(1).alias("at"), F.array().cast("array<string>").alias("out"))
     walked = F.aggregate("found", start, lambda acc, s: F.struct(
         F.greatest(acc["at"], s["end"] + 1).alias("at"),
         F.when(s["start"] + 1 >= acc["at"], F.concat(acc["out"], F.array(
-            F.substring(F.col("text"), acc["at"], s["start"] + 1 - acc["at"]), F.lit(MASK)))).otherwise(acc["out"]).alias("out")),
-        lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(F.col("text"), acc["at"], F.length("text"))))
+            F.substring(text, acc["at"], s["start"] + 1 - acc["at"]), F.lit(MASK)))).otherwise(acc["out"]).alias("out")),
+        lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"], F.length(text))))
     joined = joined.withColumn("masked", F.when(F.col("found").isNotNull(), walked))
     new = {"text": F.col("masked"), "n_chars": F.length("masked")}
     return joined.select(*[
