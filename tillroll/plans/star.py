@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ class Tables(Mapping):
             self._built[name] = self._builders[name]()
         return self._built[name]
 
+    def together(self, *names: str) -> list[DataFrame]:
+        """Tables that don't depend on each other, built at the same time."""
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            return list(pool.map(self.__getitem__, names))
+
     def __iter__(self):
         return iter(self._builders)
 
@@ -56,11 +62,15 @@ def build_star(spark: SparkSession, raw: Mapping[str, DataFrame], as_of: dt.date
                days: int = dims.CALENDAR_DAYS) -> Tables:
     """All eight star-schema tables from the raw tables."""
     orders, lines, purchases = raw["shop_orders"], raw["order_lines"], raw["purchase_orders"]
+    def fact_sales() -> DataFrame:
+        fact_orders, dim_product = star.together("fact_orders", "dim_product")
+        return facts.fact_sales(lines, fact_orders, dim_product, star["dim_store"], as_of)
+
     star = Tables({
         **_dimensions(spark, raw, as_of, days),
-        "fact_orders": lambda: facts.fact_orders(orders, lines, star["dim_customer"], star["dim_store"], as_of),
-        "fact_sales": lambda: facts.fact_sales(lines, star["fact_orders"], star["dim_product"], star["dim_store"], as_of),
-        "fact_purchases": lambda: facts.fact_purchases(purchases, star["dim_supplier"], star["dim_product"], star["dim_store"], as_of),
+        "fact_orders": lambda: facts.fact_orders(orders, lines, *star.together("dim_customer", "dim_store"), as_of),
+        "fact_sales": fact_sales,
+        "fact_purchases": lambda: facts.fact_purchases(purchases, *star.together("dim_supplier", "dim_product", "dim_store"), as_of),
     })
     return star
 
