@@ -116,7 +116,9 @@ class RunLog:
     def changed_days(self, source: str, delivered: DataFrame) -> list[dt.date]:
         """Load dates whose rows differ from what earlier runs saw (the driver gets one row per date)."""
         code = F.xxhash64(*delivered.columns).bitwiseAND(F.lit(0xFFFFFFFF))
-        marks = delivered.groupBy(batch_date().alias("day")).agg(F.count(F.lit(1)), F.sum(code)).collect()
+        # Added up as decimals: billions of rows with one load date would overflow a long.
+        total = F.pmod(F.sum(code.cast("decimal(20,0)")), F.lit(1 << 62)).cast("long")
+        marks = delivered.groupBy(batch_date().alias("day")).agg(F.count(F.lit(1)), total).collect()
         changed = [(source, *m) for m in marks if self.seen.get((source, m[0])) != (m[1], m[2])]
         self.found += changed
         return sorted(c[1] for c in changed)
