@@ -61,17 +61,18 @@ def customer_cohort_retention(orders: DataFrame, as_of, calendar_days: int = 730
 def duplicate_orders_report(orders: DataFrame) -> DataFrame:
     """Order ids delivered on two or more rows, with row count, distinct versions and load-time span.
 
-    A version is a distinct row over all columns, NULLs equal to each other.
+    A version is a distinct row over all columns, NULLs equal to each other. Repeated
+    ids are found first, so only their rows are compared in full.
     """
+    repeated = orders.groupBy(F.col("order_id").alias("__id")).agg(F.count("*").alias("__n")).filter("__n > 1")
     return (
-        orders.groupBy("order_id")
+        orders.join(repeated, F.col("order_id").eqNullSafe(F.col("__id")), "left_semi").groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count_distinct(F.struct(*[F.col(c) for c in orders.columns])).alias("version_count"),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
-        .filter(F.col("row_count") >= 2)
         .select("order_id", F.col("row_count").cast("bigint"), F.col("version_count").cast("bigint"),
                 "first_ingested_at", "last_ingested_at")
     )
