@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.tables import new_run_dir, read_table
@@ -21,3 +23,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``stored``, but split into buckets by ``key``: later joins on the key leave these rows where they are."""
+    spark = df.sparkSession
+    path, parts = new_run_dir(spark, name), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = "kept_" + uuid4().hex
+    (df.repartition(parts, key).write.bucketBy(parts, key).option("path", path).option("compression", "zstd")
+     .saveAsTable(table, format="parquet"))
+    kept = spark.table(table)
+    # The name is only needed to read the buckets; the files stay.
+    spark.sql(f"DROP TABLE {table}")
+    return kept

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import distinct_per_run, mix, shingle_hashes, slices, texts_of, word_hashes
 from tillroll.llm.components import connected_components
-from tillroll.llm.documents import read_documents, stored
+from tillroll.llm.documents import read_documents, stored, stored_by
 
 BANDS, ROWS, MINIMA = 42, 6, 256
 THRESHOLD_PERCENT = 80
@@ -102,8 +102,8 @@ def _equal_minima(a: str, b: str) -> Column:
     return F.lit(MINIMA) - sum(differ[1:], differ[0])
 
 
-def _full_sets(docs: DataFrame, needed: DataFrame, shingle_words: int) -> DataFrame:
-    """id and the full shingle set of each document in ``needed`` (id)."""
+def _full_sets(texts: DataFrame, needed: DataFrame, shingle_words: int) -> DataFrame:
+    """id and the full shingle set of each of the ``texts`` (id, text) in ``needed`` (id)."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -112,8 +112,7 @@ def _full_sets(docs: DataFrame, needed: DataFrame, shingle_words: int) -> DataFr
                     [part.column("id"), pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()),
                                                                  pa.array(shingles.view(np.int64)))], ["id", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(needed.distinct(), "id", "left_semi")
-    return stored(texts.mapInArrow(sets, "id long, shingles array<long>"), "shingle-sets")
+    return stored(texts.join(needed.distinct(), "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"), "shingle-sets")
 
 
 def _similar(percent: int) -> Column:
@@ -122,12 +121,12 @@ def _similar(percent: int) -> Column:
     return common * (100 + percent) >= (F.size("x.shingles") + F.size("y.shingles")) * percent
 
 
-def _confirmed(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose packed bits allow the similarity and whose full shingle sets reach it."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = stored(pairs.join(firsts.alias("x"), F.col("a") == F.col("x.doc_id")).join(firsts.alias("y"), F.col("b") == F.col("y.doc_id"))
                    .filter(_equal_minima("x", "y") >= LEAST_EQUAL).select("a", "b"), "pairs")
-    full = _full_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), shingle_words)
+    full = _full_sets(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), shingle_words)
     return stored(pairs.join(full.alias("x"), F.col("a") == F.col("x.id")).join(full.alias("y"), F.col("b") == F.col("y.id"))
                   .filter(_similar(percent)).select("a", "b"), "links")
 
@@ -156,17 +155,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                                          F.count("*").alias("n"))
               .filter("n > 1").select("key", F.col("least.doc_id").alias("pivot")))
     starred = stored(buckets.join(pivots, "key"), "buckets")
+    # Full sets are taken from the texts up to three times; split by id once, they aren't shuffled again.
+    texts = stored_by(docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+                      .join(starred.select(F.col("doc_id").alias("id")).distinct(), "id", "left_semi"), "id", "texts")
     links = _confirmed(starred.filter("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")),
-                       firsts, docs, shingle_words, percent)
+                       firsts, texts, shingle_words, percent)
     groups = connected_components(links)
 
     outside = _open_buckets(starred, groups)
     if not outside.isEmpty():
-        links = links.union(_confirmed(_with_main_members(outside), firsts, docs, shingle_words, percent))
+        links = links.union(_confirmed(_with_main_members(outside), firsts, texts, shingle_words, percent))
         groups = connected_components(links)
         outside = _open_buckets(starred, groups)
     if not outside.isEmpty():
-        groups = connected_components(links.union(_across_components(outside, firsts, docs, shingle_words, percent)))
+        groups = connected_components(links.union(_across_components(outside, firsts, texts, shingle_words, percent)))
 
     member = (sketch.join(sets, code, "left").join(groups, F.col("first") == F.col("node"), "left")
               .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
@@ -192,7 +194,7 @@ def _with_main_members(rows: DataFrame) -> DataFrame:
             .select("a", F.explode("heads").alias("b")))
 
 
-def _across_components(rows: DataFrame, firsts: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _across_components(rows: DataFrame, firsts: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """All links (a, b) between members of a bucket in different components.
 
     The packed bits leave few members with a possible partner; only these get their full sets.
@@ -204,7 +206,7 @@ def _across_components(rows: DataFrame, firsts: DataFrame, docs: DataFrame, shin
     packed = stored(rows.join(firsts.drop("bands"), "doc_id"), "open-bits")
     outside = stored(meeting(packed.filter("component <> main"), packed, "left_semi"), "open-bits")
     partners = stored(meeting(packed, outside, "left_semi"), "open-bits")
-    full = _full_sets(docs, outside.select(F.col("doc_id").alias("id")).union(partners.select("doc_id")), shingle_words)
+    full = _full_sets(texts, outside.select(F.col("doc_id").alias("id")).union(partners.select("doc_id")), shingle_words)
     outside, partners = (side.join(full.withColumnRenamed("id", "doc_id"), "doc_id") for side in (outside, partners))
     return stored(meeting(outside, partners, "inner", _similar(percent))
                   .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "links")
