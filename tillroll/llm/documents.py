@@ -25,12 +25,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Like ``stored``, but split into buckets by ``key``: later joins on the key leave these rows where they are."""
+def stored_by(df: DataFrame, key: str, name: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Like ``stored``, but split into buckets by ``key``: later joins on the key leave these rows where they are.
+
+    Only rows whose key is among ``keys`` are kept, or with ``how`` "left_anti" only the others.
+    """
     spark = df.sparkSession
     path, parts = new_run_dir(spark, name), int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = "kept_" + uuid4().hex
-    (df.repartition(parts, key).write.bucketBy(parts, key).option("path", path).option("compression", "zstd")
+    (df.repartition(parts, key).join(keys, key, how).write.bucketBy(parts, key).option("path", path).option("compression", "zstd")
      .saveAsTable(table, format="parquet"))
     kept = spark.table(table)
     # The name is only needed to read the buckets; the files stay.

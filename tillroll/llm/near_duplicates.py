@@ -156,8 +156,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
               .filter("n > 1").select("key", F.col("least.doc_id").alias("pivot")))
     starred = stored(buckets.join(pivots, "key"), "buckets")
     # Full sets are taken from the texts up to three times; split by id once, they aren't shuffled again.
-    texts = stored_by(docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-                      .join(starred.select(F.col("doc_id").alias("id")).distinct(), "id", "left_semi"), "id", "texts")
+    texts = stored_by(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id", "texts",
+                      starred.select(F.col("doc_id").alias("id")).distinct())
     links = _confirmed(starred.filter("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")),
                        firsts, texts, shingle_words, percent)
     groups = connected_components(links)
