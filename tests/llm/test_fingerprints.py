@@ -6,7 +6,7 @@ from itertools import combinations
 
 from xxhash import xxh64_intdigest
 
-from tillroll.llm.fingerprints import covering_masks, fingerprint_groups
+from tillroll.llm.fingerprints import covering_masks, fingerprint_groups, shared_keys
 
 
 def plain_fingerprint(text, size=4):
@@ -64,3 +64,11 @@ def test_some_mask_leaves_out_any_bits_within_the_radius():
 def test_empty_table_and_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "a"), (None, None)], "doc_id long, text string")
     assert fingerprint_groups(docs).count() == 0
+
+
+def test_nothing_that_grows_with_the_corpus_is_broadcast(spark):
+    dealt = spark.range(1000).selectExpr("id AS fingerprint", "id % 700 AS key")
+    docs = spark.range(60).selectExpr("id AS doc_id", "concat('text number ', id % 40) AS text")
+    for found, rows in ((shared_keys(dealt), 600), (fingerprint_groups(docs), 60)):
+        assert len(found.collect()) == rows
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()

@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     turns each component into a star around its smallest node in a number of
     rounds that grows with the logarithm of its size. Every round is an aggregate
     per node and a join that adaptive execution can split, so a hub with very many
-    links doesn't meet in one task; links never leave the cluster.
+    links doesn't meet in one task; links never leave the cluster, not even for a broadcast.
     """
     links = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                    "links")
@@ -26,9 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
         both = links.union(links.select("b", "a")).toDF("u", "v")
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.filter("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+        larger = both.filter("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").select(F.col("b").alias("u"), F.col("m").alias("v")).filter("u <> v")
+        smaller = larger.join(least.hint("merge"), "a").select(F.col("b").alias("u"), F.col("m").alias("v")).filter("u <> v")
         links = stored(smaller.union(least).distinct().toDF("a", "b"), "links")
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.toDF("node", "component").union(roots)

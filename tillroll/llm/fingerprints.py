@@ -76,6 +76,15 @@ def covering_masks(radius: int, seed: int = 0) -> list[int]:
     return np.packbits(odd, axis=1, bitorder="little").view(np.int64).ravel().tolist()
 
 
+def shared_keys(dealt: DataFrame) -> DataFrame:
+    """The rows of ``dealt`` whose key occurs more than once, with ``n``, how often it does.
+
+    There are many keys for each fingerprint, so the join is never a broadcast: the
+    counts would pass through the memory of one machine.
+    """
+    return dealt.join(dealt.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").hint("merge"), "key")
+
+
 def close_pairs(prints: DataFrame, radius: int, bucket: int = BUCKET) -> DataFrame:
     """Pairs (a, b) of fingerprints that differ in at most ``radius`` bits; ``prints`` holds each ``fingerprint`` once."""
     pairs, rows = [], prints.select("fingerprint", F.lit(0).cast("long").alias("key"))
@@ -83,11 +92,10 @@ def close_pairs(prints: DataFrame, radius: int, bucket: int = BUCKET) -> DataFra
         keys = [F.xxhash64("key", F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask)))
                 for i, mask in enumerate(covering_masks(radius, deal))]
         dealt = rows.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-        sizes = dealt.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-        rows = stored(dealt.join(sizes, "key"), "fingerprint-buckets")
+        rows = stored(shared_keys(dealt), "fingerprint-buckets")
         few = rows.filter(F.col("n") <= bucket)
         a, b = F.col("x.fingerprint"), F.col("y.fingerprint")
-        pairs.append(few.alias("x").join(few.alias("y"), (F.col("x.key") == F.col("y.key")) & (a < b)
+        pairs.append(few.alias("x").join(few.alias("y").hint("merge"), (F.col("x.key") == F.col("y.key")) & (a < b)
                                          & (F.bit_count(a.bitwiseXOR(b)) <= radius)).select(a.alias("a"), b.alias("b")))
         rows = rows.filter(F.col("n") > bucket)
         if rows.isEmpty():
@@ -106,10 +114,10 @@ def fingerprint_groups(docs: DataFrame, radius: int = 4, shingle_words: int = 4,
     marked = stored(fingerprints(docs.filter("doc_id IS NOT NULL"), shingle_words), "fingerprints")
     prints = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
     groups = connected_components(close_pairs(prints, radius, bucket))
-    placed = prints.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    placed = prints.join(groups.hint("merge"), F.col("fingerprint") == F.col("node"), "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    ids = stored(placed.join(least, "component").select("fingerprint", "component_id"), "fingerprint-groups")
-    return marked.join(ids, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    ids = stored(placed.join(least.hint("merge"), "component").select("fingerprint", "component_id"), "fingerprint-groups")
+    return marked.join(ids.hint("merge"), "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def document_fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
