@@ -104,6 +104,28 @@ def test_lines_and_orders_find_each_other_across_restarts(spark, odd_dir, root):
     assert_same(enriched_lines.enriched_lines(spark, pairs), duck(odd_dir), enriched_lines.ENRICHED_LINES_SQL)
 
 
+def test_held_orders_are_kept_once_and_a_repeated_batch_adds_nothing(spark, sf001, root):
+    raw = read_raw(spark, sf001)
+    for table in ("order_lines", "shop_orders"):
+        _deliver(raw[table], f"{root}/src/{table}", 0, 1)
+    for _ in range(2):
+        query = enriched_lines.order_lines_enriched_stream(spark, root + "/src", root + "/pairs", root + "/cp")
+        query.awaitTermination()
+        held = [sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress]
+        assert max(held) <= raw["order_lines"].count() + raw["shop_orders"].count()
+        assert_same(enriched_lines.enriched_lines(spark, root + "/pairs"), duck(sf001), enriched_lines.ENRICHED_LINES_SQL)
+        _drop_last_commit(root + "/cp")
+
+
+def test_lines_of_a_very_frequent_order_are_split(spark):
+    # Rows made up for the test: order A has 40 lines, B has 2.
+    lines = spark.createDataFrame([(f"S{i}", "A" if i < 40 else "B", None, i, None, None) for i in range(42)],
+                                  "sale_id string, order_id string, product_id string, quantity int, net_amount decimal(18,2), sale_date timestamp_ntz")
+    orders = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3), ("C", 4)], "order_id string, version int")
+    found = enriched_lines.match(lines, orders, parts=4, often=10).select("sale_id", "version").collect()
+    assert sorted(map(tuple, found)) == sorted([(f"S{i}", v) for i in range(40) for v in (1, 2)] + [("S40", 3), ("S41", 3)])
+
+
 def test_order_quality_stream_counts(spark, odd_dir, root):
     raw = read_raw(spark, odd_dir)
     src = root + "/src/shop_orders"

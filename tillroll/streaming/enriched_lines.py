@@ -1,10 +1,11 @@
 """Sales lines with the customer, channel and status of their order, while both still arrive.
 
-Lines and orders are two streams joined on order_id. Both sides are kept as state
-without an end, so whichever comes first waits for the other however long that takes.
-Each pair of a line and an order version is written once; the checkpoint resumes after
-a stop without losing or repeating any. Orders may be corrected later, so readers take
-the latest version that has arrived for each order.
+Lines and orders are one stream. Every micro-batch is kept, so whichever comes first
+waits for the other however long that takes, and its rows are matched by one join with
+everything that arrived before. Each pair of a line and an order version is written
+once: a batch has its own folders and writes the same rows to them when it is repeated
+after a stop. Orders may be corrected later, so readers take the latest version that has
+arrived for each order.
 """
 
 from __future__ import annotations
@@ -18,19 +19,44 @@ from tillroll.streaming.sources import read_stream
 LINE = ["sale_id", "order_id", "product_id", "quantity", "net_amount", "sale_date"]
 # The fields that tell versions of an order apart; the greatest version counts, compared in this order.
 VERSION = ["ingested_at", "order_status", "total_amount", "order_date", "customer_id", "channel"]
-# A very frequent order_id has its lines in so many parts of the state; each order is kept once per part.
-PARTS = 8
+# An order_id with more than OFTEN lines is matched in PARTS tasks; the order goes to each of them.
+OFTEN, PARTS = 1_000_000, 8
+
+
+def match(lines: DataFrame, orders: DataFrame, parts: int = PARTS, often: int = OFTEN) -> DataFrame:
+    """Each line with each version of its order."""
+    # At most one id for every ``often`` lines, so this stays small enough to broadcast.
+    hot = F.broadcast(lines.groupBy("order_id").count().filter(F.col("count") > often).select("order_id", F.lit(parts).alias("parts")))
+    split = F.coalesce("parts", F.lit(1))
+    lines = lines.join(hot, "order_id", "left").withColumn("part", F.pmod(F.xxhash64("sale_id"), split).cast("int"))
+    orders = orders.join(hot, "order_id", "left").withColumn("part", F.explode(F.sequence(F.lit(0), split - 1)))
+    return lines.drop("parts").join(orders.drop("parts"), ["order_id", "part"]).select(*LINE, "version")
 
 
 def order_lines_enriched_stream(spark: SparkSession, source_root: str, pairs: str, checkpoint: str, available_now: bool = True,
                                 parts: int = PARTS):
-    """Start writing pairs of lines and order versions to ``pairs``; returns the started query."""
-    lines = read_stream(spark, source_root, "order_lines", ORDER_LINES).filter("order_id IS NOT NULL").select(
-        *LINE, F.pmod(F.xxhash64("sale_id"), F.lit(parts)).alias("part"))
-    orders = read_stream(spark, source_root, "shop_orders", SHOP_ORDERS).select("order_id", F.struct(*VERSION).alias("version")).dropDuplicates()
-    orders = orders.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-    writer = (lines.join(orders, ["order_id", "part"]).select(*LINE, "version").writeStream.format("parquet")
-              .option("path", pairs).option("checkpointLocation", checkpoint))
+    """Start writing pairs of lines and order versions to ``pairs``; returns the started query.
+
+    The rows that have arrived are kept in the folder ``arrived`` of ``checkpoint``.
+    """
+    lines = read_stream(spark, source_root, "order_lines", ORDER_LINES).select(F.struct(*LINE).alias("line"))
+    orders = read_stream(spark, source_root, "shop_orders", SHOP_ORDERS).select(F.struct("order_id", F.struct(*VERSION).alias("version")).alias("order"))
+    both = lines.unionByName(orders, allowMissingColumns=True).filter("coalesce(line.order_id, order.order_id) IS NOT NULL")
+    kept = checkpoint.rstrip("/") + "/arrived"
+
+    def add(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{kept}/batch={number}")
+        rows = spark.read.schema(batch.schema.add("batch", "long")).parquet(kept)
+        now, before = F.col("batch") == number, F.col("batch") < number
+        lines_of = lambda when: rows.filter(when & F.col("line").isNotNull()).select("line.*")
+        orders_of = lambda when: rows.filter(when & F.col("order").isNotNull()).select("order.*").distinct()
+        found = match(lines_of(now), orders_of(now | before), parts)
+        if number:
+            # A version that arrives again has its pairs already.
+            found = found.union(match(lines_of(before), orders_of(now).subtract(orders_of(before)), parts))
+        found.write.mode("overwrite").parquet(f"{pairs}/batch={number}")
+
+    writer = both.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
