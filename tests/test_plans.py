@@ -46,3 +46,10 @@ def test_only_bounded_windows_run_on_one_partition(spark, sf001, name):
                      if "Window [" in ln and re.search(r"windowspecdefinition\([^,(]* (ASC|DESC)", ln)]
     assert unpartitioned, "expected the bucket-offset window"
     assert all("__n" in ln for ln in unpartitioned), unpartitioned
+
+
+def test_orders_are_brought_together_before_they_are_repeated_for_each_subtotal(spark, sf001):
+    df = jobs.revenue_subtotals(spark, sf001)
+    df.collect()
+    after = re.split("Generate explode|Expand", _plan(df).split("Initial Plan")[0])[0]
+    assert "Exchange hashpartitioning(region" in after and "hashpartitioning(order_id" not in after

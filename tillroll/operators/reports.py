@@ -122,17 +122,21 @@ def revenue_subtotals(sold: DataFrame, lines: DataFrame, as_of) -> DataFrame:
     the greatest one on its ``lines``, as in the product dimension.
     """
     groups = ["region", "store_id", "category"]
+    flags = [F.col("level").bitwiseAND(1 << i) > 0 for i in range(3)]
+    totals = ("all_regions", "all_stores", "all_categories")
     category = lines.filter("quantity > 0 AND product_id IS NOT NULL").groupBy("product_id").agg(F.max("category").alias("category"))
+    sums = lambda: (F.sum("quantity").alias("quantity"), F.sum("net_amount").alias("net_amount"))
     orders = (sold.filter(within_calendar("sale_date", as_of)).drop("category").join(category, "product_id")
-              .groupBy("order_id", "copies", *groups).agg(F.sum("quantity").alias("quantity"), F.sum("net_amount").alias("net")))
-    # Each order becomes one row per group and subtotal that it belongs to, so that it can be counted there once.
-    sets = [["order_id", "copies", *[g for i, g in enumerate(groups) if kept >> i & 1]] for kept in range(8)]
-    totals = dict(zip(groups, ("all_regions", "all_stores", "all_categories")))
-    levels = orders.groupingSets(sets, "order_id", "copies", *groups).agg(
-        *[(F.grouping(g) == 1).alias(total) for g, total in totals.items()], F.sum("quantity").alias("quantity"), F.sum("net").alias("net"))
+              .groupBy("order_id", "copies", *groups).agg(*sums()))
+    # Each order becomes one row per group and subtotal that it belongs to, so that it can be counted there once. The
+    # rows of an order are brought together before there are eight times as many, not after.
+    levels = (orders.repartition("order_id").withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7))))
+              .select("order_id", "copies", *[F.when(~all_of, F.col(g)).alias(g) for g, all_of in zip(groups, flags)],
+                      *[all_of.alias(total) for total, all_of in zip(totals, flags)], "quantity", "net_amount")
+              .groupBy("order_id", "copies", *groups, *totals).agg(*sums()))
     weighed = lambda c: F.sum(F.col(c) * F.col("copies"))
-    return levels.groupBy(*groups, *totals.values()).agg(
-        F.sum("copies").alias("total_orders"), weighed("quantity").alias("total_quantity"), weighed("net").cast("decimal(18,2)").alias("net_revenue"))
+    return levels.groupBy(*groups, *totals).agg(
+        F.sum("copies").alias("total_orders"), weighed("quantity").alias("total_quantity"), weighed("net_amount").cast("decimal(18,2)").alias("net_revenue"))
 
 
 def revenue_reconciliation(daily: DataFrame, monthly: DataFrame, margin: DataFrame,
