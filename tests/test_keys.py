@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillroll.operators.keys import with_surrogate_key
+from tillroll.operators.keys import details_of_repeated, with_surrogate_key
 from tillroll.sources.tables import read_raw
 
 
@@ -21,3 +21,12 @@ def test_copies_get_distinct_keys(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), (None, 3)], "k string, v int")
     keyed = with_surrogate_key(df, "key", "k").collect()
     assert sorted(r["key"] for r in keyed) == [1, 2, 3, 4, 5]
+
+
+def test_details_that_only_order_copies_are_left_out_for_single_rows(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), ("b", 2, "w"), (None, 3, "z"), ("c", 4, None)], "id string, v int, detail string")
+    short = details_of_repeated(df, "id", ["detail"])
+    assert sorted(short.collect(), key=str) == sorted([("a", 1, None), ("b", 2, "y"), ("b", 2, "w"), (None, 3, None), ("c", 4, None)], key=str)
+    assert details_of_repeated(df, "id", ["detail"], many=0) is df
+    keyed = [{tuple(r) for r in with_surrogate_key(t, "key", "id", keep=["id", "v"]).collect()} for t in (df, short)]
+    assert keyed[0] == keyed[1] and len(keyed[0]) == 5

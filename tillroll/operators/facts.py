@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import as_of_lit, date_key
 from tillroll.operators.cleanse import valid_orders, valid_purchases, valid_sales
 from tillroll.operators.joins import lookup
-from tillroll.operators.keys import with_surrogate_key
+from tillroll.operators.keys import details_of_repeated, with_surrogate_key
 
 # Raw columns that order rows sharing an identifier when keys are assigned.
 ORDER_TIE_BREAKERS = [
@@ -61,6 +61,8 @@ def fact_orders(orders: DataFrame, lines: DataFrame, dim_customer: DataFrame, di
     keyed = with_surrogate_key(
         joined.select("order_id", *ORDER_TIE_BREAKERS, "customer_key", "store_key", "item_count"),
         "order_key", "order_id", tie_breakers=ORDER_TIE_BREAKERS, spread=ORDER_SPREAD,
+        keep=["order_id", "customer_key", "customer_id", "store_key", "store_id", "order_date", "order_status", "payment_method",
+              "channel", "total_amount", "item_count"],
     )
     return keyed.select(
         "order_key", "order_id", "customer_key", "customer_id", "store_key", "store_id",
@@ -79,12 +81,15 @@ def fact_sales(lines: DataFrame, fact_orders_df: DataFrame, dim_product: DataFra
     ``order_key``. Lines without a known product or store are dropped.
     """
     n = dim_rows or {}
-    joined = valid_sales(lines).join(fact_orders_df.select("order_id", "order_key"), "order_id")
+    sales = details_of_repeated(valid_sales(lines), "sale_id", ["product_name", "category", "region", "ingested_at"])
+    joined = sales.join(fact_orders_df.select("order_id", "order_key"), "order_id")
     joined = lookup(joined, dim_product, "product_id", ["product_key"], n.get("dim_product"))
     joined = lookup(joined, dim_store, "store_id", ["store_key"], n.get("dim_store"))
     keyed = with_surrogate_key(
         joined.select("sale_id", *SALE_TIE_BREAKERS, "product_key", "store_key"),
         "sale_key", "sale_id", tie_breakers=SALE_TIE_BREAKERS, spread=SALE_SPREAD,
+        keep=["sale_id", "order_key", "order_id", "product_key", "product_id", "store_key", "store_id", "sale_date", "quantity",
+              "unit_price", "discount_pct", "net_amount"],
     )
     return keyed.select(
         "sale_key", "sale_id", "order_key", "order_id", "product_key", "product_id", "store_key", "store_id",
@@ -103,12 +108,15 @@ def fact_purchases(purchases: DataFrame, dim_supplier: DataFrame, dim_product: D
     delivery; it may be negative, and is NULL when either time is NULL.
     """
     n = dim_rows or {}
-    joined = lookup(valid_purchases(purchases), dim_supplier, "supplier_id", ["supplier_key"], n.get("dim_supplier"))
+    valid = details_of_repeated(valid_purchases(purchases), "purchase_id", ["supplier_name", "product_name", "expected_delivery", "ingested_at"])
+    joined = lookup(valid, dim_supplier, "supplier_id", ["supplier_key"], n.get("dim_supplier"))
     joined = lookup(joined, dim_product, "product_id", ["product_key"], n.get("dim_product"))
     joined = lookup(joined, dim_store, "store_id", ["store_key"], n.get("dim_store"))
     keyed = with_surrogate_key(
         joined.select("purchase_id", *PURCHASE_TIE_BREAKERS, "supplier_key", "product_key", "store_key"),
         "purchase_key", "purchase_id", tie_breakers=PURCHASE_TIE_BREAKERS, spread=PURCHASE_SPREAD,
+        keep=["purchase_id", "supplier_key", "supplier_id", "product_key", "product_id", "store_key", "store_id", "purchase_date",
+              "actual_delivery", "quantity", "unit_cost", "total_cost", "purchase_status"],
     )
     return keyed.select(
         "purchase_key", "purchase_id", "supplier_key", "supplier_id", "product_key", "product_id",

@@ -101,7 +101,7 @@ def replace_table(df: DataFrame, path: str, schema: StructType | None = None) ->
             raise ValueError(f"refusing to overwrite {path}: the job reads it")
     if schema is not None:
         df = conform(df, schema)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
@@ -152,5 +152,5 @@ def new_run_dir(spark: SparkSession, prefix: str) -> str:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared folder and read it back, so that later steps start from the files."""
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
