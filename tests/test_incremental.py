@@ -12,7 +12,7 @@ from tillroll.operators import star_sql
 from tillroll.operators.dimensions import dim_customer
 from tillroll.plans import incremental, jobs
 from tillroll.plans.star import build_marts, build_star
-from tillroll.sources.tables import read_raw, shared_dir
+from tillroll.sources.tables import new_run_dir, read_raw, shared_dir
 
 AS_OF = jobs.DEFAULT_AS_OF
 
@@ -85,3 +85,17 @@ def test_customer_merge_takes_late_orders_and_a_later_load_time(spark, odd_dir):
     incremental.customer_dimension_merge(spark, half, state, AS_OF)
     merged = incremental.customer_dimension_merge(spark, orders, state, AS_OF)
     assert _without_keys(merged) == _without_keys(dim_customer(orders, AS_OF))
+
+
+def test_the_first_batch_is_computed_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(100).selectExpr("id", "1 AS batch").mapInArrow(counted, "id long, batch int")
+    path = new_run_dir(spark, "batches")
+    incremental._replace_batches(df, path, True, 1)
+    assert spark.read.parquet(path).count() == rows.value == 100

@@ -245,13 +245,15 @@ INCREMENTAL_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_supplier",
                       "fact_orders", "fact_sales", "fact_purchases")
 
 
-def _replace_batches(df: DataFrame, path: str, everything: bool) -> None:
+def _replace_batches(df: DataFrame, path: str, everything: bool, run: int) -> None:
     """Replace the batches that ``df`` holds, or the whole table.
 
-    Range partitioning on (batch, first column) writes few files per batch while
-    still splitting a large one over several tasks.
+    Rows of several batches are range partitioned on (batch, first column), which writes
+    few files per batch while still splitting a large one over several tasks. The first
+    run has one batch, so its rows are written from where they are.
     """
-    (df.repartitionByRange("batch", df.columns[0]).write.mode("overwrite")
+    dealt = df if run == 1 else df.repartitionByRange("batch", df.columns[0])
+    (dealt.write.mode("overwrite").option("compression", "zstd")
      .option("partitionOverwriteMode", "static" if everything else "dynamic").partitionBy("batch").parquet(path))
 
 
@@ -268,7 +270,7 @@ def _accumulate(spark: SparkSession, state: str, table: str, delivered: DataFram
     new = delivered.filter(batch_date().isin(days))
     if prior is not None:
         new = new.exceptAll(prior.filter(batch_date().isin(days)).select(*delivered.columns))
-    _number_new(new, prior, "row_key", RAW_IDS[table]).write.mode("overwrite").parquet(f"{path}/batch={run}")
+    _number_new(new, prior, "row_key", RAW_IDS[table]).write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/batch={run}")
     return spark.read.parquet(path).filter(F.col("batch") <= run)
 
 
@@ -412,7 +414,7 @@ def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame]
 
         def put(t: str, df: DataFrame) -> DataFrame:
             path = f"{state}/{t}/version={run:06d}"
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("overwrite").option("compression", "zstd").parquet(path)
             return spark.read.parquet(path)
 
         d_date = put("dim_date", dims.dim_date(spark, as_of))
@@ -450,7 +452,7 @@ def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame]
                    .withColumn("order_date_key", date_key("order_date"))
                    .withColumn("item_count", F.coalesce(F.col("item_count"), F.lit(0)).cast("int"))
                    .withColumn("loaded_at", as_of_lit(as_of)))
-        _replace_batches(fo_rows.select(*FACT_COLUMNS["fact_orders"], "batch"), f"{state}/fact_orders", everything)
+        _replace_batches(fo_rows.select(*FACT_COLUMNS["fact_orders"], "batch"), f"{state}/fact_orders", everything, run)
         fo_b = read_fact(spark, state, "fact_orders")
 
         # Sales facts: pairs formed by new lines, or by new orders with lines that arrived earlier.
@@ -467,7 +469,7 @@ def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame]
                  .select(*[c for c in FACT_COLUMNS["fact_sales"] if c != "sale_key"], "batch"))
         old_sales = None if everything else read_fact(spark, state, "fact_sales").filter(F.col("batch") < run)
         _replace_batches(_number_new(fresh, old_sales, "sale_key", "sale_id").select(*FACT_COLUMNS["fact_sales"], "batch"),
-                         f"{state}/fact_sales", everything)
+                         f"{state}/fact_sales", everything, run)
 
         # Purchase facts: this run's batch and the batches holding purchases of newly known products or stores.
         held = purchases_all.join(new_products.select("product_id"), "product_id", "left_semi").unionByName(
@@ -481,7 +483,7 @@ def incremental_warehouse_refresh(spark: SparkSession, raw: dict[str, DataFrame]
                    .withColumn("delivery_days",
                                F.datediff(F.to_date("actual_delivery"), F.to_date("purchase_date")).cast("int"))
                    .withColumn("loaded_at", as_of_lit(as_of)))
-        _replace_batches(fp_rows.select(*FACT_COLUMNS["fact_purchases"], "batch"), f"{state}/fact_purchases", everything)
+        _replace_batches(fp_rows.select(*FACT_COLUMNS["fact_purchases"], "batch"), f"{state}/fact_purchases", everything, run)
 
         fs_b = read_fact(spark, state, "fact_sales")
         fp_b = read_fact(spark, state, "fact_purchases")
