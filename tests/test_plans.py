@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tillroll.plans import jobs
+from tillroll.plans import jobs, star
 
 JOBS = ["daily_sales_summary_order_grain", "store_performance_order_grain", "sale_facts", "purchase_facts",
         "latest_order_versions", "orphan_order_ids", "null_checks", "product_attribute_conflicts"]
@@ -53,3 +53,12 @@ def test_orders_are_brought_together_before_they_are_repeated_for_each_subtotal(
     df.collect()
     after = re.split("Generate explode|Expand", _plan(df).split("Initial Plan")[0])[0]
     assert "Exchange hashpartitioning(region" in after and "hashpartitioning(order_id" not in after
+
+
+def test_marts_deal_the_sales_by_order_once(spark, sf001, tmp_path, monkeypatch):
+    """Once dealt by order, the sales aren't shuffled again to be grouped by order and day, category or product."""
+    marts, write = {}, star.write_tables
+    monkeypatch.setattr(star, "write_tables", lambda spark, tables, *rest: marts.update(tables) or write(spark, tables, *rest))
+    jobs.marts_refresh(spark, sf001, str(tmp_path)).collect()
+    for name in ("mv_daily_sales_summary", "mv_monthly_revenue", "mv_top_products", "mv_store_performance"):
+        assert not re.search(r"hashpartitioning\([^)]*, order_key#", _plan(marts[name])), name

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.tables import new_run_dir, read_table
+from tillroll.sources.tables import new_run_dir, read_table, stored_in_buckets
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -30,12 +28,5 @@ def stored_by(df: DataFrame, key: str, name: str, keys: DataFrame, how: str = "l
 
     Only rows whose key is among ``keys`` are kept, or with ``how`` "left_anti" only the others.
     """
-    spark = df.sparkSession
-    path, parts = new_run_dir(spark, name), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = "kept_" + uuid4().hex
-    (df.repartition(parts, key).join(keys, key, how).write.bucketBy(parts, key).option("path", path).option("compression", "zstd")
-     .saveAsTable(table, format="parquet"))
-    kept = spark.table(table)
-    # The name is only needed to read the buckets; the files stay.
-    spark.sql(f"DROP TABLE {table}")
-    return kept
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored_in_buckets(df.repartition(parts, key).join(keys, key, how), key, name, parts)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import sqltext as q
 from tillroll.functions.columns import as_of_lit, mean_money, round_ratio
+from tillroll.operators.joins import lookup
 from tillroll.operators.star_sql import AS_OF, STAR_ROW_COUNTS_SQL, star_query
 
 # Lifetime-value tiers by total spend, highest first.
@@ -82,17 +83,18 @@ def daily_summary_from_orders(per_order: DataFrame, as_of: dt.datetime | str, or
 
 
 def monthly_revenue(fact_sales: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
-                    as_of: dt.datetime | str) -> DataFrame:
+                    as_of: dt.datetime | str, products: int | None = None) -> DataFrame:
     """Orders, units and net revenue per calendar month and the product dimension's category.
 
     ``total_orders`` counts distinct orders per group, so it does not add up
     across categories. Every sales fact's order is in the order fact, so that
-    table need not be joined.
+    table need not be joined. ``products`` gives the known size of the product
+    dimension, which lets a small one be broadcast.
     """
     cal = _calendar(dim_date, ["year", "month", "month_name"])
+    dated = fact_sales.join(cal, F.col("sale_date_key") == F.col("date_key"))
     agg = (
-        fact_sales.join(cal, F.col("sale_date_key") == F.col("date_key"))
-        .join(dim_product.select("product_key", "category"), "product_key")
+        lookup(dated, dim_product, "product_key", ["category"], products)
         .groupBy("year", "month", "month_name", "category")
         .agg(
             F.count_distinct("order_key").alias("total_orders"),

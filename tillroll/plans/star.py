@@ -20,7 +20,10 @@ from tillroll.operators import dimensions as dims
 from tillroll.operators import facts
 from tillroll.operators import marts
 from tillroll.sources.schemas import MART_TABLES, STAR_TABLES
-from tillroll.sources.tables import read_table, write_tables
+from tillroll.sources.tables import read_table, stored_in_buckets, write_tables
+
+# Columns of the sales fact that the marts use.
+SALES_IN_MARTS = ["order_key", "product_key", "sale_date_key", "quantity", "unit_price", "net_amount"]
 
 
 class Tables(Mapping):
@@ -75,12 +78,12 @@ def build_star(spark: SparkSession, raw: Mapping[str, DataFrame], as_of: dt.date
     return star
 
 
-def build_marts(star: Mapping[str, DataFrame], as_of: dt.datetime | str) -> dict[str, DataFrame]:
-    """The seven marts from the star schema; no mart reads another."""
+def build_marts(star: Mapping[str, DataFrame], as_of: dt.datetime | str, products: int | None = None) -> dict[str, DataFrame]:
+    """The seven marts from the star schema; no mart reads another. ``products`` is the product dimension's size, if known."""
     fs, fo, fp = star["fact_sales"], star["fact_orders"], star["fact_purchases"]
     return {
         "mv_daily_sales_summary": marts.daily_sales_summary(fs, fo, star["dim_date"], as_of),
-        "mv_monthly_revenue": marts.monthly_revenue(fs, star["dim_date"], star["dim_product"], as_of),
+        "mv_monthly_revenue": marts.monthly_revenue(fs, star["dim_date"], star["dim_product"], as_of, products),
         "mv_customer_lifetime_value": marts.customer_lifetime_value(fo, star["dim_customer"], star["dim_date"], as_of),
         "mv_top_products": marts.product_sales_totals(fs, star["dim_product"], as_of),
         "mv_store_performance": marts.store_performance(fo, star["dim_store"], fs, as_of),
@@ -131,8 +134,14 @@ def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def marts_refresh(spark: SparkSession, star_root: str, target: str, as_of: dt.datetime | str) -> DataFrame:
-    """Rebuild and write the seven marts from a stored star schema; report row counts."""
-    stored = write_tables(spark, build_marts(read_star(spark, star_root), as_of), target, MART_TABLES)
+    """Rebuild and write the seven marts from a stored star schema; report row counts.
+
+    Four marts group the sales by order, so the columns in use are dealt by order once for all of them.
+    """
+    star = read_star(spark, star_root)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    star["fact_sales"] = stored_in_buckets(star["fact_sales"].select(*SALES_IN_MARTS).repartition(parts, "order_key"), "order_key", "sales", parts)
+    stored = write_tables(spark, build_marts(star, as_of, star["dim_product"].count()), target, MART_TABLES)
     return row_counts({name: stored[name] for name in MART_TABLES})
 
 

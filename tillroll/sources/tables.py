@@ -154,3 +154,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_in_buckets(df: DataFrame, key: str, name: str, parts: int) -> DataFrame:
+    """Like ``stored``, for rows already dealt by ``key`` over ``parts`` partitions: later joins and groups on the key needn't shuffle them."""
+    spark, table = df.sparkSession, "kept_" + uuid.uuid4().hex
+    (df.write.bucketBy(parts, key).option("path", new_run_dir(spark, name)).option("compression", "zstd")
+     .saveAsTable(table, format="parquet"))
+    kept = spark.table(table)
+    # The name is only needed to read the buckets; the files stay.
+    spark.sql(f"DROP TABLE {table}")
+    return kept
