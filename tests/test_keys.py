@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tillroll.operators.keys import details_of_repeated, with_surrogate_key
 from tillroll.sources.tables import read_raw
 
@@ -30,3 +32,11 @@ def test_details_that_only_order_copies_are_left_out_for_single_rows(spark):
     assert details_of_repeated(df, "id", ["detail"], many=0) is df
     keyed = [{tuple(r) for r in with_surrogate_key(t, "key", "id", keep=["id", "v"]).collect()} for t in (df, short)]
     assert keyed[0] == keyed[1] and len(keyed[0]) == 5
+
+
+def test_times_are_kept_as_days_for_single_rows(spark):
+    a, b = dt.datetime(2026, 1, 2, 3, 4, 5), dt.datetime(2026, 1, 2)
+    df = spark.createDataFrame([("a", a), ("b", a), ("b", a), ("c", None)], "id string, at timestamp_ntz")
+    short = details_of_repeated(df, "id", [], ["at"])
+    assert short.schema["at"].dataType == df.schema["at"].dataType
+    assert sorted(short.collect(), key=str) == sorted([("a", b), ("b", a), ("b", a), ("c", None)], key=str)

@@ -54,7 +54,8 @@ def fact_orders(orders: DataFrame, lines: DataFrame, dim_customer: DataFrame, di
     dimension sizes, which let small dimensions be broadcast.
     """
     n = dim_rows or {}
-    valid = valid_orders(orders, as_of).filter(F.col("store_id").isNotNull())
+    valid = details_of_repeated(valid_orders(orders, as_of).filter(F.col("store_id").isNotNull()), "order_id",
+                                ["currency", "source_system", "ingested_at"], ["order_date"])
     joined = valid.join(line_counts(lines), "order_id", "left")
     joined = lookup(joined, dim_customer, "customer_id", ["customer_key"], n.get("dim_customer"))
     joined = lookup(joined, dim_store, "store_id", ["store_key"], n.get("dim_store"))
@@ -81,7 +82,7 @@ def fact_sales(lines: DataFrame, fact_orders_df: DataFrame, dim_product: DataFra
     ``order_key``. Lines without a known product or store are dropped.
     """
     n = dim_rows or {}
-    sales = details_of_repeated(valid_sales(lines), "sale_id", ["product_name", "category", "region", "ingested_at"])
+    sales = details_of_repeated(valid_sales(lines), "sale_id", ["product_name", "category", "region", "ingested_at"], ["sale_date"])
     joined = sales.join(fact_orders_df.select("order_id", "order_key"), "order_id")
     joined = lookup(joined, dim_product, "product_id", ["product_key"], n.get("dim_product"))
     joined = lookup(joined, dim_store, "store_id", ["store_key"], n.get("dim_store"))
@@ -108,7 +109,8 @@ def fact_purchases(purchases: DataFrame, dim_supplier: DataFrame, dim_product: D
     delivery; it may be negative, and is NULL when either time is NULL.
     """
     n = dim_rows or {}
-    valid = details_of_repeated(valid_purchases(purchases), "purchase_id", ["supplier_name", "product_name", "expected_delivery", "ingested_at"])
+    valid = details_of_repeated(valid_purchases(purchases), "purchase_id", ["supplier_name", "product_name", "expected_delivery", "ingested_at"],
+                                ["purchase_date", "actual_delivery"])
     joined = lookup(valid, dim_supplier, "supplier_id", ["supplier_key"], n.get("dim_supplier"))
     joined = lookup(joined, dim_product, "product_id", ["product_key"], n.get("dim_product"))
     joined = lookup(joined, dim_store, "store_id", ["store_key"], n.get("dim_store"))

@@ -45,18 +45,20 @@ def key_bucket(natural_key: str, buckets: int = DEFAULT_BUCKETS, leading: str |
     return b
 
 
-def details_of_repeated(df: DataFrame, natural_key: str, details: Sequence[str], many: int = MANY_REPEATED) -> DataFrame:
+def details_of_repeated(df: DataFrame, natural_key: str, details: Sequence[str], times: Sequence[str] = (),
+                        many: int = MANY_REPEATED) -> DataFrame:
     """``df`` with the columns ``details`` kept only in rows whose natural key occurs more than once.
 
     Columns that do nothing but order rows with the same natural key needn't be shuffled
-    for all the others. With more than ``many`` repeated keys ``df`` stays as it is.
+    for all the others. Of ``times`` the other rows keep the day. With more than ``many`` repeated keys ``df`` stays as it is.
     """
     code = F.xxhash64(natural_key)
     repeated = stored(df.groupBy(code.alias("__code")).count().filter("count > 1").select("__code", F.lit(True).alias("__repeated")), "repeated")
     if repeated.count() > many:
         return df
+    others = {**dict.fromkeys(details, F.lit(None)), **{c: F.to_date(c).cast(df.schema[c].dataType) for c in times}}
     return df.join(F.broadcast(repeated), code == F.col("__code"), "left").select(
-        *[F.when(F.col("__repeated"), F.col(c)).alias(c) if c in details else c for c in df.columns])
+        *[F.when(F.col("__repeated"), F.col(c)).otherwise(others[c]).alias(c) if c in others else c for c in df.columns])
 
 
 def with_surrogate_key(df: DataFrame, name: str, natural_key: str,
