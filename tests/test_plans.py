@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
+from tillroll.operators import generate
 from tillroll.plans import jobs, star
 
 JOBS = ["daily_sales_summary_order_grain", "store_performance_order_grain", "sale_facts", "purchase_facts",
@@ -55,10 +57,18 @@ def test_orders_are_brought_together_before_they_are_repeated_for_each_subtotal(
     assert "Exchange hashpartitioning(region" in after and "hashpartitioning(order_id" not in after
 
 
-def test_marts_deal_the_sales_by_order_once(spark, sf001, tmp_path, monkeypatch):
+def test_marts_deal_the_sales_by_order_once(spark, tmp_path, monkeypatch):
     """Once dealt by order, the sales aren't shuffled again to be grouped by order and day, category or product."""
+    as_of, root = dt.datetime(2026, 7, 1), str(tmp_path)
+    raw = {"shop_orders": generate.generate_orders(spark, as_of, 400, 1), "order_lines": generate.generate_sales(spark, as_of, 900, 400, 1),
+           "purchase_orders": generate.generate_purchases(spark, as_of, 200, 1)}
+    star.star_schema_build(spark, raw, root + "/star", as_of)
     marts, write = {}, star.write_tables
     monkeypatch.setattr(star, "write_tables", lambda spark, tables, *rest: marts.update(tables) or write(spark, tables, *rest))
-    jobs.marts_refresh(spark, sf001, str(tmp_path)).collect()
+    star.marts_refresh(spark, root + "/star", root + "/marts", as_of).collect()
     for name in ("mv_daily_sales_summary", "mv_monthly_revenue", "mv_top_products", "mv_store_performance"):
         assert not re.search(r"hashpartitioning\([^)]*, order_key#", _plan(marts[name])), name
+    written = star.read_marts(spark, root + "/marts")
+    for name, df in star.build_marts(star.read_star(spark, root + "/star"), as_of).items():
+        rows = df.collect()
+        assert rows and sorted(map(str, written[name].select(*df.columns).collect())) == sorted(map(str, rows)), name
