@@ -43,7 +43,9 @@ def split_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     coded, heads = flat.dictionary_encode(), flat.take(pa.array(first)).dictionary_encode()
     numbers = coded.indices.to_numpy().astype(np.int64)
     numbers[first] = heads.indices.to_numpy() + len(coded.dictionary)
-    return numbers, counts, [" " + p for p in coded.dictionary.to_pylist()] + heads.dictionary.to_pylist()
+    # By way of numpy, as it makes the strings of a long array many times faster.
+    rest, begins = (d.dictionary.to_numpy(zero_copy_only=False).tolist() for d in (coded, heads))
+    return numbers, counts, [" " + p for p in rest] + begins
 
 
 class PieceEncoder:

@@ -42,6 +42,7 @@ from tillroll.sources.tables import new_run_dir, read_table, table_path
 END_ID = 2
 LANES = 1024
 BLOCK_IDS = 1 << 18  # a block is closed once it has so many ids
+SLICE_BYTES = 1 << 21  # of text encoded at once: the more, the fewer pieces are looked up again
 CHECKPOINT_STEPS = 128
 SCALE = 20
 LOW = np.uint64(1 << 31)
@@ -96,7 +97,7 @@ def token_runs(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> Da
                 "ids": pa.array([np.concatenate(held).astype("<u4").tobytes()], pa.binary())})
 
         for batch in batches:
-            for rows_ in slices(batch, most=1 << 20):
+            for rows_ in slices(batch, most=SLICE_BYTES):
                 ids, counts = encode(texts_of(rows_))
                 ends = np.cumsum(counts)
                 held.append(np.insert(ids, ends, end_id))
